@@ -1,0 +1,6 @@
+"""Writers for finished reports."""
+
+from censusflow.sinks.csv_sink import write_csv
+from censusflow.sinks.mongodb import write_mongodb
+
+__all__ = ["write_csv", "write_mongodb"]
