@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame
 
 
 def write_mongodb(df: DataFrame, uri: str, database: str, collection: str, mode: str = "overwrite",
-                  fmt: str = "mongodb") -> None:
-    """Write ``df`` to ``database.collection`` at ``uri``."""
+                  options: dict[str, str] | None = None, fmt: str = "mongodb") -> None:
+    """Write ``df`` to ``database.collection`` at ``uri``.
+
+    ``options`` passes further connector settings (write concern, ...);
+    ``fmt`` names the data source, for connectors registered otherwise.
+    """
     (df.write.format(fmt).mode(mode)
+        .options(**(options or {}))
         .option("connection.uri", uri)
         .option("database", database)
         .option("collection", collection)
