@@ -1,10 +1,10 @@
 """Reusable DataFrame operators the reports are built from."""
 
 from censusflow.operators.aggregates import count_at_least, group_totals, pivot_by_label
-from censusflow.operators.growth import growth_ratios, series_baseline, within_period
+from censusflow.operators.growth import growth_ratios, growth_totals, series_baseline, within_period
 from censusflow.operators.joins import broadcast_if_small
 from censusflow.operators.ranking import extremes, top_k_per_group
-from censusflow.operators.snapshot import latest_snapshot
+from censusflow.operators.snapshot import latest_snapshot, latest_year_totals
 
 __all__ = [
     "broadcast_if_small",
@@ -12,7 +12,9 @@ __all__ = [
     "extremes",
     "group_totals",
     "growth_ratios",
+    "growth_totals",
     "latest_snapshot",
+    "latest_year_totals",
     "pivot_by_label",
     "series_baseline",
     "top_k_per_group",

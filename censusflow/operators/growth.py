@@ -38,22 +38,47 @@ def series_baseline(obs: DataFrame, series: Sequence[str] = SEX_SERIES) -> DataF
     )
 
 
-def growth_ratios(baselines: DataFrame, by: Sequence[str] = ("country",)) -> DataFrame:
-    """Per ``by`` group, growth ratios overall and per sex.
-
-    Per (group, sex) the baseline side is the truncated sum of
-    ``from_value`` and the observed side the sum of truncated ``to_value``
-    over every row of the period.  So a series with values v1..vn counts
-    n * v1 against v1 + ... + vn: the mean level over the period relative to
-    its start.  Sexes are pivoted (0 when absent) and the ratio is
-    observed / baseline, NULL when the baseline is 0.
-    Output: ``by``, ``dynamics``, ``dynamics_male``, ``dynamics_female``.
+def growth_totals(obs: DataFrame, series: Sequence[str] = SEX_SERIES,
+                  by: Sequence[str] = ("country", "sex")) -> DataFrame:
+    """Per ``by`` group, the baseline and observed totals of the growth ratio.
+
+    Over every row of the period, the baseline side adds the row's series
+    first value (``from_value`` of ``series_baseline``) and truncates the sum;
+    the observed side adds each row's current-year value truncated
+    (``to_value``).  A series with values v1..vn thus counts n * v1 against
+    v1 + ... + vn.
+
+    Computed with aggregates only: rows are summarised per (series, year)
+    with a map-side combine (row count, first and last record of the year),
+    then per series, then per group, so no series or year is ever gathered
+    into one task whole.  Columns: by, from_total bigint, to_total bigint.
     """
-    sums = baselines.groupBy(*by, "sex").agg(
-        truncate(F.sum("from_value")).alias("from_total"),
-        F.sum(truncate("to_value")).alias("to_total"),
+    rec = F.struct("source_year", "value")
+    per_year = obs.groupBy(*series, "year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(rec).alias("first_rec"),
+        F.max(rec).alias("last_rec"),
+    )
+    per_series = per_year.groupBy(*series).agg(
+        F.min(F.struct("year", "first_rec"))["first_rec"]["value"].alias("first_value"),
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") * truncate(F.col("last_rec")["value"])).alias("to_total"),
+    )
+    return per_series.groupBy(*by).agg(
+        truncate(F.sum(F.col("rows") * F.col("first_value"))).alias("from_total"),
+        F.sum("to_total").alias("to_total"),
     )
-    pivoted = pivot_by_label(sums, by, {"from_": F.col("from_total"), "to_": F.col("to_total")})
+
+
+def growth_ratios(totals: DataFrame, by: Sequence[str] = ("country",)) -> DataFrame:
+    """Per ``by`` group, growth ratios overall and per sex from the
+    (group, sex) totals of ``growth_totals``.
+
+    Sexes are pivoted (exact labels ``Male`` and ``Female``; 0 when absent)
+    and each ratio is observed / baseline, NULL when the baseline is 0.
+    Output: ``by``, ``dynamics``, ``dynamics_male``, ``dynamics_female``.
+    """
+    pivoted = pivot_by_label(totals, by, {"from_": F.col("from_total"), "to_": F.col("to_total")})
     return pivoted.select(
         *by,
         growth_ratio(F.col("to_male") + F.col("to_female"), F.col("from_male") + F.col("from_female")).alias("dynamics"),

@@ -21,3 +21,20 @@ def latest_snapshot(obs: DataFrame, keys: Sequence[str] = SERIES, order_col: str
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
     return obs.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_year_totals(obs: DataFrame, keys: Sequence[str] = SERIES, extra: Sequence[str] = (),
+                       value: str = "value", order_col: str = "year") -> DataFrame:
+    """Per series (and ``extra`` keys), the exact sum of ``value`` over the
+    rows of the series' newest year.
+
+    Same result as summing ``latest_snapshot`` rows, but rows are first summed
+    per (series, year, extra) with a map-side combine, so a series or a
+    record with an enormous number of rows costs each task one partial row
+    per year.  The newest year is then picked per series over that small
+    table (it is chosen across ``extra`` keys, not per key).  A year whose
+    values are all unreadable still counts as the newest and sums to NULL.
+    Columns: keys, order_col, extra, value.
+    """
+    per_year = obs.groupBy(*keys, order_col, *extra).agg(F.sum(value).alias(value))
+    return latest_snapshot(per_year, keys, order_col)

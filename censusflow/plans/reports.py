@@ -18,7 +18,7 @@ The definitions are deliberately literal, and several look surprising:
 * The newest year of the by-sex shares is chosen per city series, not per
   sex, so a year reporting only one sex hides the other's older figure.
 * Growth ("dynamics") is the mean level over the period against the
-  series' first value, see ``operators.growth_ratios``; the ranking comes
+  series' first value, see ``operators.growth_totals``; the ranking comes
   before the direction guard.
 """
 
@@ -33,9 +33,9 @@ from censusflow.operators import (
     extremes,
     group_totals,
     growth_ratios,
-    latest_snapshot,
+    growth_totals,
+    latest_year_totals,
     pivot_by_label,
-    series_baseline,
     top_k_per_group,
     within_period,
 )
@@ -45,7 +45,7 @@ from censusflow.schema import DEFAULT_PERIOD_END, DEFAULT_PERIOD_START, MILLION,
 def city_totals(totals_obs: DataFrame) -> DataFrame:
     """Per (country, city): the exact sum of the city's newest-year rows over
     all its city types.  Columns: country, city, total_value decimal."""
-    return group_totals(latest_snapshot(totals_obs), ["country", "city"], name="total_value")
+    return group_totals(latest_year_totals(totals_obs), ["country", "city"], name="total_value")
 
 
 def country_totals(totals_obs: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def country_totals(totals_obs: DataFrame) -> DataFrame:
 
     Columns: country, population bigint; ordered by country.
     """
-    totals = group_totals(latest_snapshot(totals_obs), ["country"], name="population")
+    totals = group_totals(latest_year_totals(totals_obs), ["country"], name="population")
     return (totals.select("country", truncate("population").alias("population"))
             .where(F.col("population").isNotNull()).orderBy("country"))
 
@@ -88,7 +88,7 @@ def totals_by_sex(sex_obs: DataFrame) -> DataFrame:
 
     Columns: country, male bigint, female bigint.
     """
-    per_sex = group_totals(latest_snapshot(sex_obs), ["country", "sex"], name="population")
+    per_sex = group_totals(latest_year_totals(sex_obs, extra=["sex"]), ["country", "sex"], name="population")
     per_sex = (per_sex.select("country", "sex", truncate("population").alias("population"))
                .where(F.col("population").isNotNull()))
     return pivot_by_label(per_sex, ["country"], {"": F.col("population")})
@@ -112,7 +112,7 @@ def country_growth(sex_obs: DataFrame, start: int = DEFAULT_PERIOD_START,
                    end: int = DEFAULT_PERIOD_END) -> DataFrame:
     """Growth ratios per country over [start, end]: dynamics,
     dynamics_male, dynamics_female (see ``operators.growth_ratios``)."""
-    return growth_ratios(series_baseline(within_period(sex_obs, start, end)))
+    return growth_ratios(growth_totals(within_period(sex_obs, start, end)))
 
 
 def _dynamics_report(sex_obs: DataFrame, start: int, end: int, k: int, highest: bool) -> DataFrame:

@@ -5,11 +5,10 @@ and some are delivered again later with the same content and a newer
 ``loaded_at``.  A published record counted twice would double its city, so
 ``prepare_observations`` keeps one row per distinct record before typing.
 
-Every report works per city series, so rows are shuffled once by
-``(country, city)``.  That one hash partitioning serves the copy removal,
-the per-series windows and the per-city totals: Spark reuses it for every
-grouping whose keys include both columns.  A hot country still spreads
-over many partitions because the city is part of the key.
+Copy removal is a grouping on all eleven record fields, combined map-side:
+each task sends one row per distinct record it holds, so even a record
+delivered millions of times costs one row per task, and the shuffle key
+(the whole record) spreads evenly whatever the country or city.
 """
 
 from __future__ import annotations
@@ -52,7 +51,7 @@ def prepare_observations(raw: DataFrame, drop_copies: bool = True) -> DataFrame:
     """
     kept = raw.select(*OBSERVATION_COLUMNS).where(F.col("value").isNotNull() & (F.col("value") != ""))
     if drop_copies:
-        kept = kept.repartition("country", "city").dropDuplicates(OBSERVATION_COLUMNS)
+        kept = kept.dropDuplicates(OBSERVATION_COLUMNS)
     return type_observations(kept)
 
 

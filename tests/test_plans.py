@@ -31,9 +31,25 @@ def test_latest_snapshot_is_limited_before_the_window(spark, data_root):
     assert "WindowGroupLimit" in p
 
 
-def test_one_shuffle_serves_copies_windows_and_city_totals(spark, data_root):
-    p = final_plan(lake_jobs.city_totals(spark, f"{data_root}/sf0.001"))
-    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1, p
+def exchange_children(plan_text):
+    """The operator right below each hash exchange of a plan tree string."""
+    lines = plan_text.splitlines()
+    out = []
+    for n, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line and n + 1 < len(lines):
+            out.append(lines[n + 1].strip(" +-*()0123456789:"))
+    return out
+
+
+def test_every_report_shuffle_is_combined_map_side(spark, data_root):
+    """Rows of one copy group, series or city never reach one task whole:
+    each hash exchange of a report carries partial aggregates."""
+    folder = f"{data_root}/sf0.001"
+    for job in [lake_jobs.country_totals, lake_jobs.city_totals, lake_jobs.sex_shares, lake_jobs.growth_ratios]:
+        children = exchange_children(plan(job(spark, folder)))
+        assert children, job.__name__
+        for child in children:
+            assert child.startswith(("HashAggregate", "SortAggregate", "WindowGroupLimit")), (job.__name__, child)
 
 
 def test_top_k_is_a_take_ordered(spark, data_root):
