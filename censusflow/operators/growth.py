@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from censusflow.functions import growth_ratio, truncate
 from censusflow.operators.aggregates import pivot_by_label
+from censusflow.operators.snapshot import join_back
 
 SEX_SERIES = ("country", "city", "city_type", "sex")
 
@@ -22,20 +23,22 @@ def series_baseline(obs: DataFrame, series: Sequence[str] = SEX_SERIES) -> DataF
     """Adds ``from_value`` and ``to_value`` to every row of a series.
 
     ``from_value`` is the series' first value (its earliest year) and
-    ``to_value`` the value of the row's own year: the running frame from the
-    series start up to the current year, including every row of that year.
-    Within a year, rows are ordered by ``source_year`` and then ``value``
-    (NULLs first), so the choice is deterministic: the baseline takes the
-    earliest-published record and the current value the latest-published.
+    ``to_value`` the value of the row's own year.  Within a year, records
+    are ordered by ``source_year`` and then ``value`` (NULLs first), so the
+    choice is deterministic: the baseline takes the earliest-published
+    record of the first year and the current value the latest-published
+    record of the row's year.
+
+    Both are aggregates combined map-side (per series, and per series and
+    year), joined back to the rows with NULL-safe keys; no window gathers a
+    series into one task.  Columns: series, year, from_value, to_value.
     """
-    running = (Window.partitionBy(*series).orderBy("year")
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    rec = F.struct("year", "source_year", "value")
-    return obs.select(
-        *series,
-        F.min(rec).over(running)["value"].alias("from_value"),
-        F.max(rec).over(running)["value"].alias("to_value"),
-    )
+    rec = F.struct("source_year", "value")
+    first = obs.groupBy(*series).agg(F.min(F.struct("year", rec.alias("r")))["r"]["value"].alias("from_value"))
+    last = obs.groupBy(*series, "year").agg(F.max(rec)["value"].alias("to_value"))
+    rows = obs.select(*series, "year")
+    with_first = join_back(rows, first, series)
+    return join_back(with_first, last, [*series, "year"])
 
 
 def growth_totals(obs: DataFrame, series: Sequence[str] = SEX_SERIES,

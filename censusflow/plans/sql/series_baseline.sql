@@ -11,11 +11,11 @@ WITH kept AS (
 ), per AS (
     SELECT * FROM obs WHERE year BETWEEN 2010 AND 2017
 ), base AS (
-    SELECT country, city, city_type, sex,
+    SELECT country, city, city_type, sex, year,
            first_value(value) OVER (PARTITION BY country, city, city_type, sex
                                     ORDER BY year, source_year NULLS FIRST, value NULLS FIRST) AS from_value,
            first_value(value) OVER (PARTITION BY country, city, city_type, sex, year
                                     ORDER BY source_year DESC NULLS LAST, value DESC NULLS LAST) AS to_value
     FROM per
 )
-SELECT country, city, city_type, sex, from_value, to_value FROM base
+SELECT country, city, city_type, sex, year, from_value, to_value FROM base
