@@ -8,10 +8,10 @@ starts the footnote trailer; it and every later line are not data.
 
 Plan shape, chosen so no line is ever shuffled:
 
-1. One scan aggregates the lines per file into a *layout* row (header,
-   trailer start, column positions).  The aggregate is combined map-side,
-   so each task sends at most one row per file it saw, however large a file
-   is.
+1. A *layout* row per file (header, trailer start, column positions) is
+   built from three small inputs: the file keys (a map-side combined
+   aggregate, one row per file per task however large a file is), the
+   header lines and the trailer marker lines.
 2. The layout table (one row per file) is joined back to the lines.  It is
    broadcast after a count proves it small; otherwise a shuffle join is used
    and adaptive execution splits a hot file's partitions.
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from censusflow.functions import blank_to_null, csv_fields, read_decimal, read_int
+from censusflow.functions import blank_to_null, csv_fields, first_csv_field, read_decimal, read_int
 from censusflow.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 from censusflow.schema import FOOTNOTE_MARKER, HEADER_TO_COLUMN, OBSERVATION_TYPES, REQUIRED_HEADERS
 
@@ -43,13 +43,15 @@ def file_layouts(lines: DataFrame, key: str = "file_name") -> DataFrame:
     file has no trailer), missing_columns, extra_columns, pos_<column> ints,
     complete boolean.
     """
-    marker = (F.instr(F.col("line"), FOOTNOTE_MARKER) > 0) & (
-        F.get(csv_fields("line"), 0) == F.lit(FOOTNOTE_MARKER)
-    )
-    per_file = lines.groupBy(key).agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header_line"),
-        F.min(F.when(marker, F.col("line_no"))).alias("trailer_start"),
-    )
+    # Three small inputs, each hash-aggregated map-side: the file keys, the
+    # header lines (line_no = 1 reaches the Parquet scan) and the trailer
+    # markers (a cheap substring test first, so only candidates are split).
+    files = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
+    headers = lines.where(F.col("line_no") == 1).select(key, F.col("line").alias("_header_line"))
+    headers = headers.dropDuplicates([key])
+    marker = (F.instr(F.col("line"), FOOTNOTE_MARKER) > 0) & (first_csv_field("line") == F.lit(FOOTNOTE_MARKER))
+    trailers = lines.where(marker).groupBy(key).agg(F.min("line_no").alias("trailer_start"))
+    per_file = files.join(headers, on=key, how="left").join(trailers, on=key, how="left")
     header = F.coalesce(csv_fields("_header_line"), F.array().cast("array<string>"))
     laid = per_file.select(
         key,
