@@ -17,6 +17,7 @@ from censusflow.plans.ingest import ingest_lines, read_ingested
 from censusflow.plans.validation import validate_census_files
 from censusflow.schema import DEFAULT_PERIOD_END, DEFAULT_PERIOD_START
 from censusflow.session import staging_dir
+from censusflow.sinks import write_csv
 from censusflow.sources.lake import read_observations
 
 # Table names inside a lake folder.
@@ -127,6 +128,15 @@ def run_request_dispatch(spark: SparkSession, lake_dir: str) -> DataFrame:
     return resolve_requests(spark.read.parquet(table_path(lake_dir, REQUESTS_TABLE)))
 
 
+def country_totals_via_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Population per country written as a single sorted CSV file under the
+    checkpoint folder and read back with the report's types."""
+    folder = staging_dir(spark, "csv-report")
+    write_csv(reports.country_totals(totals_observations(spark, lake_dir)), folder, order_by=["country"])
+    return (spark.read.schema("country string, population bigint").option("header", True)
+            .option("escape", '"').csv(folder))
+
+
 def flagship(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The headline report: population per country."""
     return country_totals(spark, lake_dir).select("country", F.col("population"))

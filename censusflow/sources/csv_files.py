@@ -4,13 +4,16 @@ The eleven columns bind by header name, whatever their order; extra
 columns are dropped, and a missing one is an error.  Fields follow RFC 4180
 (doubled quotes inside quoted fields).  All files under one path must share
 one header layout, since Spark binds every file to the first file's
-columns; deliveries with mixed layouts go through the line-table ingest in
+columns; ``read_csv_files`` reads several layouts one path each, and
+deliveries with many mixed layouts go through the line-table ingest in
 ``census_lines``.  The footnote trailer's short lines have no value and
 are dropped with the other blank values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +27,46 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
             .option("enforceSchema", False).csv(path))
 
 
-def normalize_columns(raw: DataFrame) -> DataFrame:
-    """Pick the eleven census columns by header name and rename them;
-    drop rows with a blank value (empty fields are NULL)."""
-    missing = [h for h in HEADER_TO_COLUMN if h not in raw.columns]
+def missing_headers(raw: DataFrame) -> list[str]:
+    """Required header names absent from ``raw``, in the published order."""
+    return [h for h in HEADER_TO_COLUMN if h not in raw.columns]
+
+
+def normalize_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Pick the eleven census columns by header name and rename them, after
+    the ``keep`` columns; drop rows with a blank value (empty fields are
+    NULL)."""
+    missing = missing_headers(raw)
     if missing:
         raise ValueError(f"census file lacks required columns: {missing}")
-    picked = raw.select(*[F.col(f"`{h}`").alias(c) for h, c in HEADER_TO_COLUMN.items()])
+    picked = raw.select(*keep, *[F.col(f"`{h}`").alias(c) for h, c in HEADER_TO_COLUMN.items()])
     return picked.where(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed observations from the census CSV files at ``path``."""
     return type_observations(normalize_columns(read_csv_text(spark, path)))
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], skip_incomplete: bool = False) -> DataFrame:
+    """Typed observations from several census CSV files, each bound by its
+    own header, with the source ``file_name`` first.
+
+    Each path is one scan, so files may differ in column order.  A file
+    lacking a required column raises, or is left out with
+    ``skip_incomplete``.  Many files of one layout are better read as one
+    path; mixed deliveries at scale belong in the line-table ingest.
+    """
+    parts = []
+    for path in paths:
+        raw = read_csv_text(spark, path)
+        if skip_incomplete and missing_headers(raw):
+            continue
+        named = raw.withColumn("file_name", F.col("_metadata.file_name"))
+        parts.append(type_observations(normalize_columns(named, keep=["file_name"]), keep=["file_name"]))
+    if not parts:
+        raise ValueError("no readable census file among the paths")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

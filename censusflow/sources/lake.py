@@ -13,6 +13,8 @@ delivered millions of times costs one row per task, and the shuffle key
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +27,14 @@ def read_lake_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def type_observations(raw: DataFrame) -> DataFrame:
-    """Cast the eleven text fields to the observation types.
+def type_observations(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cast the eleven text fields to the observation types, after the
+    ``keep`` columns.
 
     ``year`` and ``source_year`` become int and ``value`` decimal(20,4);
     unreadable text becomes NULL.  Other fields are kept verbatim.
     """
-    cols = []
+    cols = [F.col(c) for c in keep]
     for c, dtype in OBSERVATION_TYPES.items():
         if dtype == "int":
             cols.append(read_int(c).alias(c))
