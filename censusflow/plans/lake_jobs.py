@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow import operators as ops
-from censusflow.plans import reports
+from censusflow.plans import footnotes, reports
 from censusflow.plans.dispatch import resolve_requests
 from censusflow.plans.ingest import ingest_lines, read_ingested
 from censusflow.plans.validation import validate_census_files
@@ -25,6 +25,7 @@ TOTALS_TABLE = "city_population"
 BY_SEX_TABLE = "city_population_sex"
 DELIVERIES_TABLE = "census_files"
 REQUESTS_TABLE = "run_requests"
+FOOTNOTES_TABLE = "value_footnotes"
 
 
 def table_path(lake_dir: str, table: str) -> str:
@@ -128,6 +129,12 @@ def run_request_dispatch(spark: SparkSession, lake_dir: str) -> DataFrame:
     return resolve_requests(spark.read.parquet(table_path(lake_dir, REQUESTS_TABLE)))
 
 
+def observation_footnotes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Footnote numbers and texts of every both-sexes observation."""
+    notes = spark.read.parquet(table_path(lake_dir, FOOTNOTES_TABLE))
+    return footnotes.observation_footnotes(totals_observations(spark, lake_dir), notes)
+
+
 def country_totals_via_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Population per country written as a single sorted CSV file under the
     checkpoint folder and read back with the report's types."""
