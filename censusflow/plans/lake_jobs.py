@@ -135,6 +135,17 @@ def observation_footnotes(spark: SparkSession, lake_dir: str) -> DataFrame:
     return footnotes.observation_footnotes(totals_observations(spark, lake_dir), notes)
 
 
+def city_spellings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Both-sexes cities spelled more than one way within a country."""
+    return ops.city_spellings(totals_observations(spark, lake_dir))
+
+
+def country_totals_merged_spellings(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Population per country with each city's spellings merged into one."""
+    obs = read_observations(spark, table_path(lake_dir, TOTALS_TABLE), merge_spellings=True)
+    return reports.country_totals(obs)
+
+
 def country_totals_via_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Population per country written as a single sorted CSV file under the
     checkpoint folder and read back with the report's types."""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow.functions import read_decimal, read_int
+from censusflow.operators.cities import merge_city_spellings
 from censusflow.schema import OBSERVATION_COLUMNS, OBSERVATION_TYPES
 
 
@@ -58,6 +59,15 @@ def prepare_observations(raw: DataFrame, drop_copies: bool = True) -> DataFrame:
     return type_observations(kept)
 
 
-def read_observations(spark: SparkSession, path: str, drop_copies: bool = True) -> DataFrame:
-    """Typed, de-duplicated observations from the lake table at ``path``."""
-    return prepare_observations(read_lake_table(spark, path), drop_copies)
+def read_observations(spark: SparkSession, path: str, drop_copies: bool = True,
+                      merge_spellings: bool = False) -> DataFrame:
+    """Typed, de-duplicated observations from the lake table at ``path``.
+
+    With ``merge_spellings`` a city spelled several ways within a country
+    (case, trailing spaces, Unicode form) takes one spelling, so its
+    records form one series (see ``operators.cities``).
+    """
+    obs = prepare_observations(read_lake_table(spark, path), drop_copies)
+    if merge_spellings:
+        obs = merge_city_spellings(obs)
+    return obs

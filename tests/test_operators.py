@@ -46,3 +46,19 @@ def test_hot_series_and_copies_give_exact_totals(spark):
                                                        ["country"]).collect())
     assert got["Alba"] == 10
     assert got["Bora"] is None
+
+
+def test_city_spellings_match_case_trailing_space_and_unicode_form(spark):
+    import unicodedata
+
+    # made-up city names
+    names = ["Réloro Låsa"] * 3 + [unicodedata.normalize("NFD", "Réloro Låsa"), "RÉLORO LÅSA", "Réloro Låsa ",
+                                   "Reloro Lasa", None]
+    obs = spark.createDataFrame([("Alba", n) for n in names] + [("Bora", "RÉLORO LÅSA")], "country string, city string")
+    got = sorted((r.country, r.city, r.spelling, r.rows) for r in ops.city_spellings(obs).collect())
+    nfd = unicodedata.normalize("NFD", "Réloro Låsa")
+    assert got == sorted([("Alba", "Réloro Låsa", s, n) for s, n in
+                          [("Réloro Låsa", 3), (nfd, 1), ("RÉLORO LÅSA", 1), ("Réloro Låsa ", 1)]])
+    merged = sorted((r.country, r.city) for r in ops.merge_city_spellings(obs).collect() if r.city)
+    assert merged.count(("Alba", "Réloro Låsa")) == 6
+    assert ("Alba", "Reloro Lasa") in merged and ("Bora", "RÉLORO LÅSA") in merged
