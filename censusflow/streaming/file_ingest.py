@@ -12,18 +12,21 @@ code as the batch ingest and written with ``foreachBatch``:
   a file delivered again under the same name, in any sub-folder, count
   once.  Each batch consults only the registry of earlier batches.
 
-Each landing file is read as one record (its lines are then numbered and
-parsed in parallel like any other line table); files are delivery units
-of bounded size, so one file per task is the natural split.
+Landing files are read with Spark's splittable line reader, so a large
+file spreads over many tasks.  Line numbers are recovered per micro-batch:
+rows get an id that increases in read order within a task, each file split
+is one contiguous run of ids, and a small per-split count table gives each
+split its offset within its file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
+from censusflow.operators.joins import broadcast_if_small
 from censusflow.schema import OBSERVATION_TYPES
 from censusflow.sources.census_lines import bind_observations, data_lines, file_layouts, rejected_files
 
@@ -31,6 +34,9 @@ OBSERVATIONS = "observations"
 REJECTED = "rejected"
 DELIVERED = "delivered"
 
+# File splits (or files) per micro-batch still cheap to broadcast.
+MAX_BROADCAST_SPLITS = 200_000
+
 
 def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:
     """The delivered-file registry, or None before the first batch wrote it."""
@@ -40,17 +46,28 @@ def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) from (file_name, content) records.
+def with_read_order(rows: DataFrame) -> DataFrame:
+    """Add ``_row``, an id increasing in read order within each task.
 
-    Lines split at LF (a trailing CR is dropped); the terminator of the last
-    line does not start an extra empty line.
+    Apply to rows exactly as the line reader produced them (no shuffle in
+    between) and persist the result, so every use sees the same ids.
     """
-    body = F.regexp_replace(F.col("content"), r"\n$", "")
-    exploded = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return exploded.select(
+    return rows.withColumn("_row", F.monotonically_increasing_id())
+
+
+def number_lines(ided: DataFrame) -> DataFrame:
+    """(file_path, file_name, line_no, line) from ``with_read_order`` rows
+    carrying ``file_path``, ``file_name`` and their split start
+    ``block_start``."""
+    splits = ided.groupBy("file_path", "block_start").agg(
+        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    numbered = ided.join(broadcast_if_small(splits, MAX_BROADCAST_SPLITS), on=["file_path", "block_start"])
+    return numbered.select(
+        "file_path",
         "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("bigint").alias("line_no"),
         F.regexp_replace("line", "\r$", "").alias("line"),
     )
 
@@ -66,18 +83,24 @@ class LandingBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = batch.dropDuplicates(["file_name"])
+        ided = with_read_order(batch).persist()
+        numbered = number_lines(ided)
+        # One path per file name: a name delivered twice (in two folders)
+        # counts once, here and against earlier batches.
+        paths = numbered.groupBy("file_name").agg(F.min("file_path").alias("file_path"))
         registry = _read_registry(spark, self.path(DELIVERED))
         if registry is not None:
             earlier = registry.where(F.col("batch_id") < batch_id).select("file_name")
-            files = files.join(earlier, on="file_name", how="left_anti")
-        lines = file_lines(files)
+            paths = paths.join(earlier, on="file_name", how="left_anti")
+        lines = numbered.join(broadcast_if_small(paths, MAX_BROADCAST_SPLITS), on=["file_name", "file_path"])
+        lines = lines.select("file_name", "line_no", "line")
         layouts = file_layouts(lines).persist()
         obs = bind_observations(data_lines(lines, layouts))
         self._write(obs, OBSERVATIONS, batch_id)
         self._write(rejected_files(layouts), REJECTED, batch_id)
         self._write(layouts.select("file_name"), DELIVERED, batch_id)
         layouts.unpersist()
+        ided.unpersist()
 
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -93,12 +116,15 @@ def start_file_ingest(spark: SparkSession, landing_dir: str, output_dir: str, ch
     With ``available_now`` the query processes every file present and
     stops; otherwise it polls every ``processing_time``.
     """
-    reader = (spark.readStream.format("text").option("wholetext", True)
+    reader = (spark.readStream.format("text").option("lineSep", "\n")
               .option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"))
     writer = (files.writeStream.foreachBatch(LandingBatchWriter(output_dir))
               .option("checkpointLocation", checkpoint_location))
     if available_now:
