@@ -4,10 +4,11 @@ The eleven columns bind by header name, whatever their order; extra
 columns are dropped, and a missing one is an error.  Fields follow RFC 4180
 (doubled quotes inside quoted fields).  All files under one path must share
 one header layout, since Spark binds every file to the first file's
-columns; ``read_csv_files`` reads several layouts one path each, and
-deliveries with many mixed layouts go through the line-table ingest in
-``census_lines``.  The footnote trailer's short lines have no value and
-are dropped with the other blank values.
+columns; ``read_csv_files`` reads several layouts one path each.  The
+footnote trailer is not recognised by Spark's CSV reader: its short lines
+drop out only while the ``Value`` column lies beyond their two fields.
+``read_census_files`` applies the full delivery rules (trailer, per-file
+header, rejected files) to files by path.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow.schema import HEADER_TO_COLUMN
+from censusflow.operators.joins import broadcast_if_small
+from censusflow.sources.census_lines import census_observations
 from censusflow.sources.lake import type_observations
+from censusflow.sources.text_lines import read_numbered_lines
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -70,3 +74,20 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], skip_incomplete: b
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def read_census_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed observation rows of the census CSV files at ``path``, with the
+    delivery rules of the line-table ingest: columns bound by each file's
+    own header, the footnote trailer and everything after it left out,
+    files lacking a required column skipped.
+
+    Files are read as numbered lines in parallel (a large file spreads over
+    many tasks) and parsed like a line table.  Columns: file_name, line_no
+    and the eleven observation columns.
+    """
+    lines = read_numbered_lines(spark, path)
+    # One file per name: the path that sorts first.
+    paths = lines.groupBy("file_name").agg(F.min("file_path").alias("file_path"))
+    lines = lines.join(broadcast_if_small(paths), on=["file_name", "file_path"]).select("file_name", "line_no", "line")
+    return census_observations(lines, key="file_name")

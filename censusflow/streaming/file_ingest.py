@@ -13,30 +13,26 @@ code as the batch ingest and written with ``foreachBatch``:
   once.  Each batch consults only the registry of earlier batches.
 
 Landing files are read with Spark's splittable line reader, so a large
-file spreads over many tasks.  Line numbers are recovered per micro-batch:
-rows get an id that increases in read order within a task, each file split
-is one contiguous run of ids, and a small per-split count table gives each
-split its offset within its file.
+file spreads over many tasks; line numbers are recovered per micro-batch
+from the file split offsets (see ``sources.text_lines``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from censusflow.operators.joins import broadcast_if_small
 from censusflow.schema import OBSERVATION_TYPES
+from censusflow.sources.text_lines import MAX_BROADCAST_SPLITS, number_lines, with_read_order
 from censusflow.sources.census_lines import bind_observations, data_lines, file_layouts, rejected_files
 
 OBSERVATIONS = "observations"
 REJECTED = "rejected"
 DELIVERED = "delivered"
 
-# File splits (or files) per micro-batch still cheap to broadcast.
-MAX_BROADCAST_SPLITS = 200_000
-
 
 def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:
     """The delivered-file registry, or None before the first batch wrote it."""
@@ -46,32 +42,6 @@ def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def with_read_order(rows: DataFrame) -> DataFrame:
-    """Add ``_row``, an id increasing in read order within each task.
-
-    Apply to rows exactly as the line reader produced them (no shuffle in
-    between) and persist the result, so every use sees the same ids.
-    """
-    return rows.withColumn("_row", F.monotonically_increasing_id())
-
-
-def number_lines(ided: DataFrame) -> DataFrame:
-    """(file_path, file_name, line_no, line) from ``with_read_order`` rows
-    carrying ``file_path``, ``file_name`` and their split start
-    ``block_start``."""
-    splits = ided.groupBy("file_path", "block_start").agg(
-        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    numbered = ided.join(broadcast_if_small(splits, MAX_BROADCAST_SPLITS), on=["file_path", "block_start"])
-    return numbered.select(
-        "file_path",
-        "file_name",
-        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    )
-
-
 class LandingBatchWriter:
     """``foreachBatch`` function writing one micro-batch of landing files."""
 
