@@ -30,3 +30,16 @@ def extremes(df: DataFrame, order_col: str, k: int, highest: bool, tie_breaker:
     """
     key = F.col(order_col).desc_nulls_last() if highest else F.col(order_col).asc_nulls_first()
     return df.orderBy(key, *[F.col(c).asc() for c in tie_breaker]).limit(k)
+
+
+def sorted_small(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort a small result (one row per country, or k per country) inside a
+    single partition.
+
+    A global sort range-partitions its input and first samples it with an
+    extra job; a result bounded by the number of countries is cheaper to
+    gather into one task and sort there.  Only the last stage runs as one
+    task: the aggregation feeding it keeps its parallelism up to its own
+    exchange.
+    """
+    return df.coalesce(1).sortWithinPartitions(*keys)

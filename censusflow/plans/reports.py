@@ -36,6 +36,7 @@ from censusflow.operators import (
     growth_totals,
     latest_year_totals,
     pivot_by_label,
+    sorted_small,
     top_k_per_group,
     within_period,
 )
@@ -54,8 +55,8 @@ def country_totals(totals_obs: DataFrame) -> DataFrame:
     Columns: country, population bigint; ordered by country.
     """
     totals = group_totals(latest_year_totals(totals_obs), ["country"], name="population")
-    return (totals.select("country", truncate("population").alias("population"))
-            .where(F.col("population").isNotNull()).orderBy("country"))
+    out = totals.select("country", truncate("population").alias("population")).where(F.col("population").isNotNull())
+    return sorted_small(out, ["country"])
 
 
 def large_city_counts(totals_obs: DataFrame, threshold: int = MILLION) -> DataFrame:
@@ -66,7 +67,7 @@ def large_city_counts(totals_obs: DataFrame, threshold: int = MILLION) -> DataFr
     Columns: country, count bigint; ordered by country.
     """
     counts = count_at_least(city_totals(totals_obs), "total_value", threshold, ["country"], "city")
-    return counts.orderBy("country")
+    return sorted_small(counts, ["country"])
 
 
 def largest_cities(totals_obs: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -79,7 +80,7 @@ def largest_cities(totals_obs: DataFrame, k: int = TOP_K) -> DataFrame:
     totals = (totals.select("country", "city", truncate("total_value").alias("total_value"))
               .where(F.col("total_value").isNotNull()))
     top = top_k_per_group(totals, ["country"], "total_value", k, tie_breaker=["city"])
-    return top.orderBy("country", "city")
+    return sorted_small(top, ["country", "city"])
 
 
 def totals_by_sex(sex_obs: DataFrame) -> DataFrame:
@@ -103,9 +104,8 @@ def sex_shares(sex_obs: DataFrame) -> DataFrame:
     """
     t = totals_by_sex(sex_obs)
     both = F.col("male") + F.col("female")
-    return (t.select("country", round2(share("male", both)).alias("male"),
-                     round2(share("female", both)).alias("female"))
-            .orderBy("country"))
+    out = t.select("country", round2(share("male", both)).alias("male"), round2(share("female", both)).alias("female"))
+    return sorted_small(out, ["country"])
 
 
 def country_growth(sex_obs: DataFrame, start: int = DEFAULT_PERIOD_START,
