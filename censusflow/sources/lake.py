@@ -60,14 +60,21 @@ def prepare_observations(raw: DataFrame, drop_copies: bool = True) -> DataFrame:
 
 
 def read_observations(spark: SparkSession, path: str, drop_copies: bool = True,
-                      merge_spellings: bool = False) -> DataFrame:
+                      merge_spellings: bool = False, loaded_before: str | None = None) -> DataFrame:
     """Typed, de-duplicated observations from the lake table at ``path``.
 
     With ``merge_spellings`` a city spelled several ways within a country
     (case, trailing spaces, Unicode form) takes one spelling, so its
-    records form one series (see ``operators.cities``).
+    records form one series (see ``operators.cities``).  With
+    ``loaded_before`` (a timestamp, e.g. ``"2016-01-01 00:00:00+00:00"``)
+    only rows that had landed by then are read, so a report can be
+    reproduced as it stood at that time; the filter reaches the Parquet
+    scan.
     """
-    obs = prepare_observations(read_lake_table(spark, path), drop_copies)
+    raw = read_lake_table(spark, path)
+    if loaded_before is not None:
+        raw = raw.where(F.col("loaded_at") < F.to_timestamp(F.lit(loaded_before)))
+    obs = prepare_observations(raw, drop_copies)
     if merge_spellings:
         obs = merge_city_spellings(obs)
     return obs

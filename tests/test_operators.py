@@ -62,3 +62,19 @@ def test_city_spellings_match_case_trailing_space_and_unicode_form(spark):
     merged = sorted((r.country, r.city) for r in ops.merge_city_spellings(obs).collect() if r.city)
     assert merged.count(("Alba", "Réloro Låsa")) == 6
     assert ("Alba", "Reloro Lasa") in merged and ("Bora", "RÉLORO LÅSA") in merged
+
+
+def test_reports_as_loaded_by_a_time(spark, data_root):
+    import duckdb
+
+    from censusflow.plans import reports as R
+    from censusflow.sources.lake import read_observations
+
+    path = f"{data_root}/odd/city_population.parquet"
+    cut = duckdb.sql(f"SELECT CAST(quantile_disc(loaded_at, 0.5) AS VARCHAR) FROM '{path}'").fetchall()[0][0]
+    early = read_observations(spark, path, loaded_before=cut)
+    n_early = early.count()
+    assert 0 < n_early < read_observations(spark, path).count()
+    text = early._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(loaded_at" in text
+    assert R.country_totals(early).count() > 0
