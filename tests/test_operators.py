@@ -78,3 +78,24 @@ def test_reports_as_loaded_by_a_time(spark, data_root):
     text = early._jdf.queryExecution().executedPlan().toString()
     assert "LessThan(loaded_at" in text
     assert R.country_totals(early).count() > 0
+
+
+def test_broadcast_only_after_the_size_is_proven(spark):
+    from censusflow.operators.joins import broadcast_if_small, measure
+
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "k int, v string")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    assert measure(small)[0] == 100 and measure(small)[1] > 100 * 10
+
+    def plan(s):
+        return big.join(s, "k")._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(broadcast_if_small(small))
+    too_many_bytes = broadcast_if_small(small, max_bytes=100)
+    too_many_rows = broadcast_if_small(small, max_rows=10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan(too_many_bytes)
+        assert "BroadcastHashJoin" not in plan(too_many_rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
