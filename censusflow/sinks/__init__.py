@@ -2,5 +2,6 @@
 
 from censusflow.sinks.csv_sink import write_csv
 from censusflow.sinks.mongodb import write_mongodb
+from censusflow.sinks.observation_table import write_series_table
 
-__all__ = ["write_csv", "write_mongodb"]
+__all__ = ["write_csv", "write_mongodb", "write_series_table"]

@@ -83,3 +83,18 @@ def test_delivery_lines_are_never_shuffled(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.001/census_files.parquet")
     p = final_plan(census_observations(lines))
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+
+
+def test_reports_over_a_series_bucketed_table_shuffle_only_country_results(spark, data_root):
+    from censusflow.plans import reports
+    from censusflow.sinks import write_series_table
+
+    obs = lake_jobs.totals_observations(spark, f"{data_root}/sf0.01")
+    write_series_table(obs, "series_obs_test", buckets=4, mode="overwrite")
+    table = spark.table("series_obs_test")
+    for report in [reports.country_totals, reports.large_city_counts]:
+        text = final_plan(report(table))
+        exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+        keys = [line.split("hashpartitioning(")[1].split(")")[0] for line in exchanges]
+        assert keys and all(k.startswith("country#") and "city" not in k for k in keys), keys
+        assert sorted(map(tuple, report(table).collect())) == sorted(map(tuple, report(obs).collect()))
