@@ -80,11 +80,14 @@ class LandingBatchWriter:
 
 def start_file_ingest(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_location: str,
                       available_now: bool = True, processing_time: str | None = None,
-                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      max_files_per_trigger: int | None = None,
+                      batch_writer: LandingBatchWriter | None = None) -> StreamingQuery:
     """Start ingesting files from ``landing_dir`` (sub-folders included).
 
     With ``available_now`` the query processes every file present and
-    stops; otherwise it polls every ``processing_time``.
+    stops; otherwise it polls every ``processing_time``.  ``batch_writer``
+    replaces the default ``LandingBatchWriter(output_dir)``, e.g. to add
+    steps after each batch.
     """
     reader = (spark.readStream.format("text").option("lineSep", "\n")
               .option("recursiveFileLookup", True))
@@ -95,7 +98,7 @@ def start_file_ingest(spark: SparkSession, landing_dir: str, output_dir: str, ch
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"))
-    writer = (files.writeStream.foreachBatch(LandingBatchWriter(output_dir))
+    writer = (files.writeStream.foreachBatch(batch_writer or LandingBatchWriter(output_dir))
               .option("checkpointLocation", checkpoint_location))
     if available_now:
         writer = writer.trigger(availableNow=True)
