@@ -4,7 +4,7 @@ import brute
 import pytest
 
 from censusflow.plans.dispatch import resolve_requests
-from censusflow.plans.ingest import ingest_lines, read_ingested
+from censusflow.plans.ingest import ingest_lines, read_ingested, read_route
 from censusflow.plans.validation import validate_census_files
 from censusflow.functions import csv_fields
 from censusflow.sources.census_lines import census_observations
@@ -84,9 +84,11 @@ def test_ingest_with_a_shuffle_join_gives_the_same_rows(odd_lines):
 def test_ingest_job_routes_and_records_rejects(spark, odd_lines, scratch):
     rows, df = odd_lines
     paths = ingest_lines(df, f"{scratch}/out")
-    totals = {r.file_name for r in spark.read.parquet(paths["totals"]).collect()}
-    by_sex = {r.file_name for r in spark.read.parquet(paths["by_sex"]).collect()}
-    other = {r.file_name for r in spark.read.parquet(paths["unrouted"]).collect()}
+    totals = {r.file_name for r in read_route(spark, paths, "totals").collect()}
+    by_sex = {r.file_name for r in read_route(spark, paths, "by_sex").collect()}
+    other = {r.file_name for r in read_route(spark, paths, "unrouted").collect()}
+    assert read_route(spark, ingest_lines(df.where("file_name = 'a_both_1.csv'"), f"{scratch}/out2"),
+                      "by_sex").count() == 0
     assert totals == {"a_both_1.csv"} and by_sex == {"b_fm_1.csv"} and other == {"d_other.csv"}
     rejected = [tuple(r) for r in spark.read.parquet(paths["rejected"]).collect()]
     assert rejected == [("c_both_2.csv", ["Reliability"])]
