@@ -13,9 +13,6 @@ URL.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,29 +22,34 @@ LINE_SCHEMA = "{url} string, line_no bigint, line string"
 BATCH_LINES = 10_000
 
 
-def _read_lines(address: str) -> Iterator[str]:
-    """Lines of the resource at ``address``, split at LF only (a trailing CR
-    is dropped), decoded as UTF-8."""
-    from urllib.request import urlopen
+def _fetcher(url_col: str, batch_lines: int):
+    """The per-partition fetch function.
+
+    It is a closure with its imports inside, so Spark ships it to the
+    Python workers by value: workers need pandas, not this package.
+    Lines split at LF only (a trailing CR is dropped) and decode as UTF-8.
+    """
+
+    def fetch(batches):
+        from urllib.request import urlopen
 
-    with urlopen(address) as resp:
-        for raw in resp:
-            yield raw.rstrip(b"\n").rstrip(b"\r").decode("utf-8", errors="replace")
+        import pandas
 
+        def frame(url, numbers, texts):
+            return pandas.DataFrame({url_col: url, "line_no": numbers, "line": texts})
 
-def _fetcher(url_col: str, batch_lines: int):
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for url, address in zip(pdf[url_col], pdf["_fetch"]):
                 numbers, texts = [], []
-                for n, text in enumerate(_read_lines(address), start=1):
-                    numbers.append(n)
-                    texts.append(text)
-                    if len(texts) >= batch_lines:
-                        yield pd.DataFrame({url_col: url, "line_no": numbers, "line": texts})
-                        numbers, texts = [], []
+                with urlopen(address) as resp:
+                    for n, raw in enumerate(resp, start=1):
+                        numbers.append(n)
+                        texts.append(raw.rstrip(b"\n").rstrip(b"\r").decode("utf-8", errors="replace"))
+                        if len(texts) >= batch_lines:
+                            yield frame(url, numbers, texts)
+                            numbers, texts = [], []
                 if texts:
-                    yield pd.DataFrame({url_col: url, "line_no": numbers, "line": texts})
+                    yield frame(url, numbers, texts)
 
     return fetch
 
