@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow.schema import HEADER_TO_COLUMN
-from censusflow.operators.joins import broadcast_if_small
 from censusflow.sources.census_lines import census_observations
 from censusflow.sources.lake import type_observations
 from censusflow.sources.text_lines import read_numbered_lines
@@ -86,8 +85,5 @@ def read_census_files(spark: SparkSession, path: str) -> DataFrame:
     many tasks) and parsed like a line table.  Columns: file_name, line_no
     and the eleven observation columns.
     """
-    lines = read_numbered_lines(spark, path)
-    # One file per name: the path that sorts first.
-    paths = lines.groupBy("file_name").agg(F.min("file_path").alias("file_path"))
-    lines = lines.join(broadcast_if_small(paths), on=["file_name", "file_path"]).select("file_name", "line_no", "line")
+    lines = read_numbered_lines(spark, path).select("file_name", "line_no", "line")
     return census_observations(lines, key="file_name")

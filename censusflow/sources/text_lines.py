@@ -48,13 +48,33 @@ def with_read_order(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_row", F.monotonically_increasing_id())
 
 
-def number_lines(ided: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
-    """(file_path, file_name, line_no, line) from ``with_read_order`` rows
-    carrying ``file_path``, ``file_name`` and ``block_start``."""
-    splits = ided.groupBy("file_path", "block_start").agg(
+def split_offsets(ided: DataFrame) -> DataFrame:
+    """One row per file split of ``with_read_order`` rows: file_path,
+    file_name, block_start, its first row id, its row count and
+    ``_offset``, the number of lines in the file's earlier splits."""
+    splits = ided.groupBy("file_path", "file_name", "block_start").agg(
         F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    return splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+
+
+def first_path_per_name(splits: DataFrame) -> DataFrame:
+    """Keep the splits of one file per file name (the path that sorts
+    first), so a file delivered twice in different folders counts once."""
+    chosen = splits.groupBy("file_name").agg(F.min("file_path").alias("file_path"))
+    return splits.join(chosen, on=["file_name", "file_path"])
+
+
+def number_lines(ided: DataFrame, splits: DataFrame | None = None,
+                 max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
+    """(file_path, file_name, line_no, line) from ``with_read_order`` rows
+    carrying ``file_path``, ``file_name`` and ``block_start``.
+
+    ``splits`` (from ``split_offsets``, possibly narrowed to some files)
+    defaults to all splits of ``ided``; rows of splits left out are dropped.
+    """
+    splits = split_offsets(ided) if splits is None else splits
+    splits = splits.select("file_path", "block_start", "_first_row", "_offset")
     numbered = ided.join(broadcast_if_small(splits, max_broadcast_splits), on=["file_path", "block_start"])
     return numbered.select(
         "file_path",
@@ -66,5 +86,7 @@ def number_lines(ided: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLI
 
 def read_numbered_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """(file_path, file_name, line_no, line) for every line of the files at
-    ``path``, line numbers starting at 1 in each file."""
-    return number_lines(with_read_order(read_lines(spark, path, recursive)))
+    ``path``, line numbers starting at 1 in each file; of several files
+    with one name (in different folders) only the first path is read."""
+    ided = with_read_order(read_lines(spark, path, recursive))
+    return number_lines(ided, first_path_per_name(split_offsets(ided)))

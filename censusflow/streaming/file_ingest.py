@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from censusflow.operators.joins import broadcast_if_small
 from censusflow.schema import OBSERVATION_TYPES
-from censusflow.sources.text_lines import MAX_BROADCAST_SPLITS, number_lines, with_read_order
+from censusflow.sources.text_lines import first_path_per_name, number_lines, split_offsets, with_read_order
 from censusflow.sources.census_lines import bind_observations, data_lines, file_layouts, rejected_files
 
 OBSERVATIONS = "observations"
@@ -54,22 +53,22 @@ class LandingBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ided = with_read_order(batch).persist()
-        numbered = number_lines(ided)
         # One path per file name: a name delivered twice (in two folders)
-        # counts once, here and against earlier batches.
-        paths = numbered.groupBy("file_name").agg(F.min("file_path").alias("file_path"))
+        # counts once, here and against earlier batches.  Decided on the
+        # small per-split table, before any line is joined.
+        splits = first_path_per_name(split_offsets(ided))
         registry = _read_registry(spark, self.path(DELIVERED))
         if registry is not None:
             earlier = registry.where(F.col("batch_id") < batch_id).select("file_name")
-            paths = paths.join(earlier, on="file_name", how="left_anti")
-        lines = numbered.join(broadcast_if_small(paths, MAX_BROADCAST_SPLITS), on=["file_name", "file_path"])
-        lines = lines.select("file_name", "line_no", "line")
+            splits = splits.join(earlier, on="file_name", how="left_anti")
+        lines = number_lines(ided, splits).select("file_name", "line_no", "line").persist()
         layouts = file_layouts(lines).persist()
         obs = bind_observations(data_lines(lines, layouts))
         self._write(obs, OBSERVATIONS, batch_id)
         self._write(rejected_files(layouts), REJECTED, batch_id)
         self._write(layouts.select("file_name"), DELIVERED, batch_id)
         layouts.unpersist()
+        lines.unpersist()
         ided.unpersist()
 
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
