@@ -2,7 +2,6 @@
 
 import contextlib
 import io
-import re
 
 from censusflow.plans import lake_jobs
 
