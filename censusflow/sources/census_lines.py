@@ -46,7 +46,7 @@ def file_layouts(lines: DataFrame, key: str = "file_name") -> DataFrame:
     # Three small inputs, each hash-aggregated map-side: the file keys, the
     # header lines (line_no = 1 reaches the Parquet scan) and the trailer
     # markers (a cheap substring test first, so only candidates are split).
-    files = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
+    files = lines.select(key).distinct()
     headers = lines.where(F.col("line_no") == 1).select(key, F.col("line").alias("_header_line"))
     headers = headers.dropDuplicates([key])
     marker = (F.instr(F.col("line"), FOOTNOTE_MARKER) > 0) & (first_csv_field("line") == F.lit(FOOTNOTE_MARKER))
