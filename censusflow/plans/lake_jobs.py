@@ -150,7 +150,8 @@ def country_totals_via_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Population per country written as a single sorted CSV file under the
     checkpoint folder and read back with the report's types."""
     folder = staging_dir(spark, "csv-report")
-    write_csv(reports.country_totals(totals_observations(spark, lake_dir)), folder, order_by=["country"])
+    write_csv(reports.country_totals(totals_observations(spark, lake_dir)), folder, order_by=["country"],
+              single_file=True)
     return (spark.read.schema("country string, population bigint").option("header", True)
             .option("escape", '"').csv(folder))
 

@@ -72,7 +72,7 @@ def save_report(report: DataFrame, settings: RunSettings, save_to: str, job: str
     """Write a report to the CSV folder or collection named after ``job``."""
     if save_to == "csv":
         write_csv(report, f"{settings.output_path.rstrip('/')}/{job}", order_by=REPORT_ORDER.get(job, ()),
-                  mode="overwrite" if settings.replace_csv else "errorifexists")
+                  single_file=True, mode="overwrite" if settings.replace_csv else "errorifexists")
     elif save_to == "mongodb":
         write_mongodb(report, settings.mongodb_uri, settings.mongodb_database, job, mode="overwrite")
     else:

@@ -7,20 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), single_file: bool = True,
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), single_file: bool = False,
               mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header under ``path``.
 
     Fields with commas or quotes are quoted and quotes doubled (RFC 4180);
-    NULL is an empty field.  With ``single_file`` the rows are gathered into
-    one partition and sorted by ``order_by`` there, giving one sorted part
-    file (reports are one row per country, so this is cheap).  Pass
-    ``mode="overwrite"`` to replace an earlier run's output.
+    NULL is an empty field.  Rows are sorted by ``order_by`` across the part
+    files.  With ``single_file`` they are instead gathered into one
+    partition and sorted there, giving one part file: meant for reports,
+    which hold a row or a few per country.  Pass ``mode="overwrite"`` to
+    replace an earlier run's output.
     """
     out = df
     if single_file:
         out = out.repartition(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
+    elif order_by:
+        out = out.orderBy(*order_by)
     (out.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", False)
         .option("emptyValue", '""').csv(path))

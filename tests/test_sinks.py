@@ -44,7 +44,7 @@ class RecordingSource(DataSource):
 
 def test_csv_round_trip_with_quotes_and_nulls(spark, scratch):
     df = spark.createDataFrame([("b", 'say "hi", ok', 2), ("a", None, 1)], "k string, text string, n int")
-    write_csv(df, f"{scratch}/out", order_by=["k"])
+    write_csv(df, f"{scratch}/out", order_by=["k"], single_file=True)
     parts = glob.glob(f"{scratch}/out/part-*.csv")
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8", newline="") as fh:
