@@ -21,13 +21,18 @@ LINE_SCHEMA = "{url} string, line_no bigint, line string"
 # Lines per emitted Arrow batch.
 BATCH_LINES = 10_000
 
+# Seconds a connection or read may stall before the fetch task fails.
+FETCH_TIMEOUT = 120.0
 
-def _fetcher(url_col: str, batch_lines: int):
+
+def _fetcher(url_col: str, batch_lines: int, timeout: float):
     """The per-partition fetch function.
 
     It is a closure with its imports inside, so Spark ships it to the
     Python workers by value: workers need pandas, not this package.
     Lines split at LF only (a trailing CR is dropped) and decode as UTF-8.
+    A read that stalls longer than ``timeout`` seconds fails the task, which
+    Spark then retries.
     """
 
     def fetch(batches):
@@ -41,7 +46,7 @@ def _fetcher(url_col: str, batch_lines: int):
         for pdf in batches:
             for url, address in zip(pdf[url_col], pdf["_fetch"]):
                 numbers, texts = [], []
-                with urlopen(address) as resp:
+                with urlopen(address, timeout=timeout) as resp:
                     for n, raw in enumerate(resp, start=1):
                         numbers.append(n)
                         texts.append(raw.rstrip(b"\n").rstrip(b"\r").decode("utf-8", errors="replace"))
@@ -55,7 +60,8 @@ def _fetcher(url_col: str, batch_lines: int):
 
 
 def fetch_lines(urls: DataFrame, url_col: str = "source_url", fetch_col: str | None = None,
-                tasks: int | None = None, batch_lines: int = BATCH_LINES) -> DataFrame:
+                tasks: int | None = None, batch_lines: int = BATCH_LINES,
+                timeout: float = FETCH_TIMEOUT) -> DataFrame:
     """The lines of every distinct URL in ``urls``: (url_col, line_no, line).
 
     ``tasks`` sets how many fetch tasks share the URLs (default: the
@@ -67,4 +73,4 @@ def fetch_lines(urls: DataFrame, url_col: str = "source_url", fetch_col: str | N
     src = src.dropDuplicates([url_col])
     n = tasks or urls.sparkSession.sparkContext.defaultParallelism
     src = src.repartition(n, url_col)
-    return src.mapInPandas(_fetcher(url_col, batch_lines), LINE_SCHEMA.format(url=url_col))
+    return src.mapInPandas(_fetcher(url_col, batch_lines, timeout), LINE_SCHEMA.format(url=url_col))
