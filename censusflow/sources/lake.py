@@ -76,5 +76,9 @@ def read_observations(spark: SparkSession, path: str, drop_copies: bool = True,
         raw = raw.where(F.col("loaded_at") < F.to_timestamp(F.lit(loaded_before)))
     obs = prepare_observations(raw, drop_copies)
     if merge_spellings:
-        obs = merge_city_spellings(obs)
+        # The spelling table and the rows both read the de-duplicated
+        # observations: keep them (memory, then disk; rebuilt from lineage
+        # if an executor is lost) instead of running the copy-removal
+        # shuffle twice.
+        obs = merge_city_spellings(obs.persist())
     return obs
