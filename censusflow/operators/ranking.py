@@ -38,8 +38,8 @@ def sorted_small(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A global sort range-partitions its input and first samples it with an
     extra job; a result bounded by the number of countries is cheaper to
-    gather into one task and sort there.  Only the last stage runs as one
-    task: the aggregation feeding it keeps its parallelism up to its own
-    exchange.
+    move into one partition and sort there.  The move is a shuffle of the
+    finished rows (not a coalesce), so the stage computing them keeps all
+    its tasks.
     """
-    return df.coalesce(1).sortWithinPartitions(*keys)
+    return df.repartition(1).sortWithinPartitions(*keys)
