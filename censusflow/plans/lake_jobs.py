@@ -29,6 +29,7 @@ FOOTNOTES_TABLE = "value_footnotes"
 
 
 def table_path(lake_dir: str, table: str) -> str:
+    """The Parquet path of ``table`` inside ``lake_dir``."""
     return f"{lake_dir.rstrip('/')}/{table}.parquet"
 
 
@@ -45,26 +46,32 @@ def by_sex_observations(spark: SparkSession, lake_dir: str) -> DataFrame:
 # --- the six reports -------------------------------------------------------
 
 def country_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Population per country (see ``reports.country_totals``)."""
     return reports.country_totals(totals_observations(spark, lake_dir))
 
 
 def large_city_counts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Cities of a million or more per country (see ``reports.large_city_counts``)."""
     return reports.large_city_counts(totals_observations(spark, lake_dir))
 
 
 def largest_cities(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each country's five largest cities (see ``reports.largest_cities``)."""
     return reports.largest_cities(totals_observations(spark, lake_dir))
 
 
 def sex_shares(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Male and female shares per country (see ``reports.sex_shares``)."""
     return reports.sex_shares(by_sex_observations(spark, lake_dir))
 
 
 def fastest_growing(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The five fastest-growing countries over 2010-2017 (see ``reports.fastest_growing``)."""
     return reports.fastest_growing(by_sex_observations(spark, lake_dir))
 
 
 def fastest_declining(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The five fastest-declining countries over 2010-2017 (see ``reports.fastest_declining``)."""
     return reports.fastest_declining(by_sex_observations(spark, lake_dir))
 
 

@@ -36,6 +36,9 @@ REPORT_ORDER = {
 
 @dataclass
 class RunSettings:
+    """Where runs read and write: CSV paths and URLs of the both-sexes and
+    by-sex inputs, the CSV output folder, and the MongoDB deployment."""
+
     both_path: str | None = None
     fm_path: str | None = None
     both_url: str | None = None

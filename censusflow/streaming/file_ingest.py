@@ -107,6 +107,7 @@ def start_file_ingest(spark: SparkSession, landing_dir: str, output_dir: str, ch
 
 
 def observation_schema() -> str:
+    """DDL of the stream's observation table (batch id included)."""
     typed = ", ".join(f"{c} {t}" for c, t in OBSERVATION_TYPES.items())
     return f"file_name string, line_no bigint, {typed}, batch_id bigint"
 
