@@ -8,9 +8,11 @@ code as the batch ingest and written with ``foreachBatch``:
 * Outputs are partitioned by batch id and written with dynamic partition
   overwrite, so a batch replayed after a failure replaces its own earlier
   attempt instead of adding to it: no file is lost or repeated.
-* A registry of delivered file names (also partitioned by batch id) makes
-  a file delivered again under the same name, in any sub-folder, count
-  once.  Each batch consults only the registry of earlier batches.
+* A registry of delivered files (also partitioned by batch id) makes a
+  file delivered again under the same name, in any sub-folder, count
+  once; each batch consults only the registry of earlier batches.  The
+  registry holds each file's missing required columns, so it is also the
+  record of rejected files (``read_rejected``).
 
 Landing files are read with Spark's splittable line reader, so a large
 file spreads over many tasks; line numbers are recovered per micro-batch
@@ -26,17 +28,19 @@ from pyspark.errors import AnalysisException
 
 from censusflow.schema import OBSERVATION_TYPES
 from censusflow.sources.text_lines import first_path_per_name, number_lines, split_offsets, with_read_order
-from censusflow.sources.census_lines import bind_observations, data_lines, file_layouts, rejected_files
+from censusflow.sources.census_lines import bind_observations, data_lines, file_layouts
 
 OBSERVATIONS = "observations"
-REJECTED = "rejected"
 DELIVERED = "delivered"
 
 
+REGISTRY_SCHEMA = "file_name string, missing_columns array<string>, batch_id bigint"
+
+
 def _read_registry(spark: SparkSession, path: str) -> DataFrame | None:
     """The delivered-file registry, or None before the first batch wrote it."""
     try:
-        return spark.read.schema("file_name string, batch_id bigint").parquet(path)
+        return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
     except AnalysisException:
         return None
 
@@ -65,8 +69,7 @@ class LandingBatchWriter:
         layouts = file_layouts(lines).persist()
         obs = bind_observations(data_lines(lines, layouts))
         self._write(obs, OBSERVATIONS, batch_id)
-        self._write(rejected_files(layouts), REJECTED, batch_id)
-        self._write(layouts.select("file_name"), DELIVERED, batch_id)
+        self._write(layouts.select("file_name", "missing_columns"), DELIVERED, batch_id)
         layouts.unpersist()
         lines.unpersist()
         ided.unpersist()
@@ -116,3 +119,12 @@ def read_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every observation row the ingest has written so far."""
     return (spark.read.schema(observation_schema()).parquet(f"{output_dir.rstrip('/')}/{OBSERVATIONS}")
             .drop("batch_id"))
+
+
+def read_rejected(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Files the ingest rejected so far, with the required columns they lack:
+    file_name, missing_columns."""
+    registry = _read_registry(spark, f"{output_dir.rstrip('/')}/{DELIVERED}")
+    if registry is None:
+        return spark.createDataFrame([], "file_name string, missing_columns array<string>")
+    return registry.where(F.size("missing_columns") > 0).select("file_name", "missing_columns")
