@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -14,7 +15,11 @@ TABLES = ["city_population", "city_population_sex", "value_footnotes", "census_f
 def duck_rows(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        path = f"{data_dir}/{t}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        if os.path.exists(path) or "*" in path:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
