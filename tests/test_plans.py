@@ -25,9 +25,9 @@ def test_reports_stay_in_the_jvm(spark, data_root):
         assert "Python" not in p, job.__name__
 
 
-def test_latest_snapshot_is_limited_before_the_window(spark, data_root):
-    p = plan(lake_jobs.largest_cities(spark, f"{data_root}/sf0.001"))
-    assert "WindowGroupLimit" in p
+def test_newest_year_and_top_k_are_limited_per_task(spark, data_root):
+    for job in [lake_jobs.country_totals, lake_jobs.largest_cities, lake_jobs.sex_shares]:
+        assert "WindowGroupLimit" in plan(job(spark, f"{data_root}/sf0.001")), job.__name__
 
 
 def exchange_children(plan_text):
