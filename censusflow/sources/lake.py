@@ -65,7 +65,9 @@ def read_observations(spark: SparkSession, path: str, drop_copies: bool = True,
 
     With ``merge_spellings`` a city spelled several ways within a country
     (case, trailing spaces, Unicode form) takes one spelling, so its
-    records form one series (see ``operators.cities``).  With
+    records form one series (see ``operators.cities``); the de-duplicated
+    rows are then cached for the two passes that read them and stay cached
+    until the caller unpersists them (``spark.catalog.clearCache()``).  With
     ``loaded_before`` (a timestamp, e.g. ``"2016-01-01 00:00:00+00:00"``)
     only rows that had landed by then are read, so a report can be
     reproduced as it stood at that time; the filter reaches the Parquet
