@@ -10,14 +10,11 @@ WITH lines AS (
            max(CASE WHEN line_no = 1 THEN fields END) AS header,
            min(CASE WHEN fields[1] = 'footnoteSeqID' THEN line_no END) AS trailer_start
     FROM lines GROUP BY file_name
-), required AS (
-    SELECT ['Country or Area', 'Year', 'Area', 'Sex', 'City', 'City type', 'Record Type',
-            'Reliability', 'Source Year', 'Value', 'Value Footnotes'] AS names
 ), layout2 AS (
     SELECT l.file_name, coalesce(l.header, []::VARCHAR[]) AS header, l.trailer_start,
-           list_filter(r.names, lambda h: NOT list_contains(coalesce(l.header, []::VARCHAR[]), h)) AS missing_columns,
-           list_filter(coalesce(l.header, []::VARCHAR[]), lambda h: NOT list_contains(r.names, h)) AS extra_columns
-    FROM layout l, required r
+           list_filter(['Country or Area', 'Year', 'Area', 'Sex', 'City', 'City type', 'Record Type', 'Reliability', 'Source Year', 'Value', 'Value Footnotes'], lambda h: NOT list_contains(coalesce(l.header, []::VARCHAR[]), h)) AS missing_columns,
+           list_filter(coalesce(l.header, []::VARCHAR[]), lambda h: NOT list_contains(['Country or Area', 'Year', 'Area', 'Sex', 'City', 'City type', 'Record Type', 'Reliability', 'Source Year', 'Value', 'Value Footnotes'], h)) AS extra_columns
+    FROM layout l
 ), data AS (
     SELECT d.file_name, d.line_no, d.fields, y.header, y.missing_columns, y.extra_columns
     FROM lines d JOIN layout2 y USING (file_name)
