@@ -41,3 +41,4 @@ SELECT country,
        round(((dynamics_female - 1) * 100)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS percents_female
 FROM (SELECT * FROM ratios ORDER BY dynamics ASC NULLS FIRST, country ASC NULLS FIRST LIMIT 5) ranked
 WHERE dynamics <= 1
+ORDER BY dynamics ASC NULLS FIRST, country ASC NULLS FIRST
