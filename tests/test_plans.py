@@ -97,3 +97,13 @@ def test_reports_over_a_series_bucketed_table_shuffle_only_country_results(spark
         keys = [line.split("hashpartitioning(")[1].split(")")[0] for line in exchanges]
         assert keys and all(k.startswith("country#") and "city" not in k for k in keys), keys
         assert sorted(map(tuple, report(table).collect())) == sorted(map(tuple, report(obs).collect()))
+
+
+def test_without_copy_removal_the_scan_reads_only_used_columns(spark, data_root):
+    from censusflow.plans import reports
+    from censusflow.sources.lake import read_observations
+
+    obs = read_observations(spark, f"{data_root}/sf0.001/city_population.parquet", drop_copies=False)
+    text = explained(reports.country_totals(obs))
+    schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema == "struct<country:string,year:string,city:string,city_type:string,value:string>"
