@@ -11,9 +11,10 @@ collide often enough share one of these.  Every candidate is then confirmed on
 the full shingle sets.
 
 Large groups stay linear.  Documents with equal sets count once.  Each posting
-list is first compared with one of its documents only, which joins most of a
+list is first compared with two of its documents only, which joins most of a
 large group of near copies; after that only documents of different groups are
-compared, in blocks, however long the list is.
+compared, in blocks, however long the list is, by a longer signature that tells
+documents just short of the similarity from linked ones.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from .lineage import written
 from .words import shingle_numbers, split_words, word_numbers
 
 COORDINATES = 48
+WIDE = 256  # coordinates of the longer signature, one byte each
+_HUBS = 3  # documents that each is first compared with
 _BLOCK = 1024  # documents of one posting list that a task compares with as many others
 
 
@@ -50,25 +53,28 @@ def least_matches(percent: int, coordinates: int = COORDINATES, missed: float =
 
 def _signatures(shingle_words: int, coordinates: int):
     draw = np.random.default_rng(7)
-    factors = draw.integers(0, 2**63, coordinates, np.uint64) * np.uint64(2) + np.uint64(1)
-    offsets = draw.integers(0, 2**63, coordinates, np.uint64)
+    drawn = coordinates + WIDE
+    factors = draw.integers(0, 2**63, drawn, np.uint64) * np.uint64(2) + np.uint64(1)
+    offsets = draw.integers(0, 2**63, drawn, np.uint64)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sets, signatures = [], [], []
+            counts, sets, signatures, wide = [], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = np.unique(shingle_numbers(word_numbers(split_words(text)), shingle_words))
                 counts.append(len(shingles))
                 sets.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                least = np.full(coordinates, 2**64 - 1, np.uint64)
+                least = np.full(drawn, 2**64 - 1, np.uint64)
                 with np.errstate(over="ignore"):
-                    for at in range(0, len(shingles), 8192):
-                        part = shingles[at:at + 8192, None] * factors + offsets
+                    for at in range(0, len(shingles), 128):
+                        part = shingles[at:at + 128, None] * factors + offsets
                         least = np.minimum(least, part.min(axis=0))
-                signatures.append((least >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                least = (least >> np.uint64(32)).astype(np.uint32)
+                signatures.append(least[:coordinates].view(np.int32))
+                wide.append(least[coordinates:].astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))],
-                ["id", "n_shingles", "set", "signature"])
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(signatures, pa.list_(pa.int32())), pa.array(wide, pa.binary())],
+                ["id", "n_shingles", "set", "signature", "wide"])
 
     return signed
 
@@ -105,8 +111,8 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, shingle_wor
 def _collisions(least: int):
     """Pairs of one cell's documents that are in different groups and collide often enough."""
     def collide(cell: pd.DataFrame) -> pd.DataFrame:
-        ids, groups = cell["id"].to_numpy(), cell["star"].to_numpy()
-        signatures = np.stack(cell["signature"].to_numpy())
+        ids, groups = cell["id"].to_numpy(), cell["component"].to_numpy()
+        signatures = np.frombuffer(b"".join(cell["wide"]), np.uint8).reshape(len(cell), WIDE)
         side = cell["side"].to_numpy()
         # A cell on the diagonal holds one block, others hold two.
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side != -1)
@@ -135,40 +141,43 @@ def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     """
     least = least_matches(percent, coordinates)
     source = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    signed = written(source.mapInArrow(_signatures(shingle_words, coordinates), "id long, n_shingles long, set binary, signature array<int>"))
+    signed = written(source.mapInArrow(_signatures(shingle_words, coordinates), "id long, n_shingles long, set binary, signature array<int>, wide binary"))
     filled = signed.where("n_shingles > 0")
     # One document stands for all with the same set.
-    stands = written(filled.groupBy("set").agg(F.min(F.struct("id", "signature")).alias("one")).select("set", "one.*"))
+    stands = written(filled.groupBy("set").agg(F.min(F.struct("id", "signature", "wide")).alias("one")).select("set", "one.*"))
     signatures = stands.select("id", "signature")
 
     posted = written(_postings(signatures, least))
-    # First each list against its smallest document.
-    hubs = posted.groupBy("token").agg(F.min("id").alias("a"))
-    pairs = posted.join(hubs, "token").where("a != id").select("a", F.col("id").alias("b")).distinct()
-    pairs = written(pairs.join(signatures.toDF("b", "signature_b"), "b").join(signatures.toDF("a", "signature_a"), "a")
-                    .where(_matches("signature_a", "signature_b", coordinates) >= least).select("a", "b").distinct())
-    links = written(_confirmed(pairs, source, percent, shingle_words))
+    # First each list against two of its documents: the one that shares most with
+    # others, as the origin of many copies does, and a random one.
+    hubs = posted.groupBy("token").agg(F.max(F.struct("shared", "id")).alias("central"), F.min(F.struct(F.xxhash64("token", "id").alias("draw"), "id")).alias("random"))
+    hubs = hubs.select("token", F.explode(F.array("central.id", "random.id")).alias("a"))
+    pairs = posted.join(hubs, "token").select("a", F.col("id").alias("b")).where("a != b").distinct()
+    alike = _matches("signature_a", "signature_b", coordinates)
+    best = F.slice(F.sort_array(F.collect_list(F.struct("alike", "a")), asc=False), 1, _HUBS)  # of two for each list at most
+    pairs = (pairs.join(signatures.toDF("b", "signature_b"), "b").join(signatures.toDF("a", "signature_a"), "a")
+             .withColumn("alike", alike).where(F.col("alike") >= least).groupBy("b").agg(best.alias("best"))
+             .select(F.explode("best.a").alias("a"), "b"))
+    groups = written(components(_confirmed(pairs, source, percent, shingle_words)))
 
     # Then what that hasn't joined within a list, all against all.
-    stars = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("star"))
-    stars = stars.join(stars.toDF("star", "next"), "star", "left").select("id", F.coalesce("next", "star").alias("star"))
-    known = written(posted.join(stars, "id", "left").select("token", "id", F.coalesce("star", "id").alias("star")))
-    mixed = (known.groupBy("token").agg(F.count("*").alias("n"), F.min("star").alias("low"), F.max("star").alias("high"))
+    known = written(posted.join(groups, posted["id"] == groups["node"], "left").select("token", "id", F.coalesce("component", "id").alias("component")))
+    mixed = (known.groupBy("token").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("token", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     cells = (known.join(mixed, "token").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "star",
+             .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component",
                      F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
-             .join(signatures, "id"))
-    rest = cells.groupBy("token", "i", "j").applyInPandas(_collisions(least), "a long, b long").distinct()
-    more = written(_confirmed(rest.join(pairs, ["a", "b"], "left_anti"), source, percent, shingle_words))
+             .join(stands.select("id", "wide"), "id"))
+    rest = cells.groupBy("token", "i", "j").applyInPandas(_collisions(least_matches(percent, WIDE)), "a long, b long").distinct()
+    more = _confirmed(rest, source, percent, shingle_words)
 
     classes = filled.select("id", "set").join(stands.select("set", F.col("id").alias("first")), "set").select("id", "first")
     # An id with several texts ties their sets together.
     several = classes.groupBy("id").agg(F.min("first").alias("a"), F.max("first").alias("high")).where("a != high").select("id", "a")
     ties = classes.join(several, "id").select("a", F.col("first").alias("b"))
-    groups = components(links.unionByName(more).unionByName(ties))
+    groups = components(groups.toDF("a", "b").unionByName(more).unionByName(ties))
     grouped = (classes.join(groups, classes["first"] == groups["node"], "left")
                .groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("component")))
     return (signed.select("id", "n_shingles").distinct().join(grouped, "id", "left")
@@ -177,7 +186,8 @@ def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
 
 def _postings(signatures: DataFrame, least: int) -> DataFrame:
-    """``(token, id)``: the rarest (coordinate, value) pairs of each document.
+    """``(token, id, shared)``: the rarest (coordinate, value) pairs of each document,
+    and how many documents have each of all its pairs, added up.
 
     Documents that collide ``least`` times share one of all but the last
     ``least - 1`` pairs of either, in an order that is the same for all: here
@@ -187,5 +197,6 @@ def _postings(signatures: DataFrame, least: int) -> DataFrame:
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     ranked = tokens.join(shared, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked"))
     return (ranked.where(F.size("ranked") >= least)
-            .select("id", F.explode(F.expr(f"slice(ranked, 1, size(ranked) - {least - 1})")).alias("one"))
-            .select("one.token", "id").distinct())
+            .select("id", F.aggregate("ranked", F.lit(0).cast("long"), lambda total, one: total + one["n"]).alias("shared"),
+                    F.explode(F.expr(f"slice(ranked, 1, size(ranked) - {least - 1})")).alias("one"))
+            .select("one.token", "id", "shared"))
