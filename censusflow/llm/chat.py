@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .lineage import written
@@ -103,13 +103,19 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     return grouped.withColumn("out", written_out("turns")).select("conversation", "branch", "out.*")
 
 
-@F.pandas_udf(_TURNS)
-def turns_of(conversations: pd.Series) -> pd.Series:
-    """The turns of formatted conversations, read back; none for null."""
-    return pd.Series([[{"role": r, "text": t} for r, t in read_back(c or "")] for c in conversations])
+def turns_of(conversation: Column | str) -> Column:
+    """The turns of a formatted conversation, read back, as role and text; none for null."""
+    @F.pandas_udf(_TURNS)
+    def turns(conversations: pd.Series) -> pd.Series:
+        return pd.Series([[{"role": r, "text": t} for r, t in read_back(c or "")] for c in conversations])
 
+    return turns(conversation)
 
-@F.pandas_udf("string")
-def loss_text(conversations: pd.Series, loss: pd.Series) -> pd.Series:
+
+def loss_text(conversation: Column | str, loss: Column | str) -> Column:
     """All text under the loss mask, unescaped, with nothing between."""
-    return pd.Series(["".join(unescaped(c[s["start"]:s["end"]]) for s in spans) for c, spans in zip(conversations, loss)], dtype=object)
+    @F.pandas_udf("string")
+    def learnt(conversations: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series(["".join(unescaped(c[s["start"]:s["end"]]) for s in own) for c, own in zip(conversations, spans)], dtype=object)
+
+    return learnt(conversation, loss)
