@@ -31,8 +31,10 @@ def series_baseline(obs: DataFrame, series: Sequence[str] = SEX_SERIES) -> DataF
 
     Both are aggregates combined map-side (per series, and per series and
     year), joined back to the rows with NULL-safe keys; no window gathers a
-    series into one task.  Columns: series, year, from_value, to_value.
+    series into one task.  Rows without a readable value are left out.
+    Columns: series, year, from_value, to_value.
     """
+    obs = obs.where(F.col("value").isNotNull())
     rec = F.struct("source_year", "value")
     first = obs.groupBy(*series).agg(F.min(F.struct("year", rec.alias("r")))["r"]["value"].alias("from_value"))
     last = obs.groupBy(*series, "year").agg(F.max(rec)["value"].alias("to_value"))
@@ -55,7 +57,11 @@ def growth_totals(obs: DataFrame, series: Sequence[str] = SEX_SERIES,
     with a map-side combine (row count, first and last record of the year),
     then per series, then per group, so no series or year is ever gathered
     into one task whole.  Columns: by, from_total bigint, to_total bigint.
+
+    Rows without a readable value are left out first, so both sides cover the
+    same rows.
     """
+    obs = obs.where(F.col("value").isNotNull())
     rec = F.struct("source_year", "value")
     per_year = obs.groupBy(*series, "year").agg(
         F.count(F.lit(1)).alias("rows"),

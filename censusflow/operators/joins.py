@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from censusflow.session import staging_dir
+
 # Bounds for shipping a table to every executor: rows, and bytes of the
 # rows serialized as JSON (a generous stand-in for their in-memory size).
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
@@ -31,10 +33,13 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_R
     """Mark ``small`` for broadcast if it has at most ``max_rows`` rows and
     ``max_bytes`` bytes; otherwise return it for a shuffle join.
 
-    ``small`` is persisted first so the measurement and the later join read
-    the same computed rows instead of evaluating its plan twice.
+    ``small`` is first written under the checkpoint folder, so the measurement
+    and the later join read the same computed rows instead of evaluating its
+    plan twice.  Nothing is cached in the session, so a later call sees new data.
     """
-    small = small.persist()
+    path = staging_dir(small.sparkSession, "small")
+    small.write.parquet(path)
+    small = small.sparkSession.read.schema(small.schema).parquet(path)
     rows, size = measure(small)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(small)

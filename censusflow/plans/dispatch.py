@@ -31,7 +31,7 @@ from censusflow.schema import (
     SOURCES,
 )
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _setting(args: Column, key: str, default: str) -> Column:

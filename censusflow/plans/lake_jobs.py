@@ -159,10 +159,10 @@ def country_totals_via_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     folder = staging_dir(spark, "csv-report")
     write_csv(reports.country_totals(totals_observations(spark, lake_dir)), folder, order_by=["country"],
               single_file=True)
-    return (spark.read.schema("country string, population bigint").option("header", True)
+    return (spark.read.schema("country string, inhabitants bigint").option("header", True)
             .option("escape", '"').csv(folder))
 
 
 def flagship(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The headline report: population per country."""
-    return country_totals(spark, lake_dir).select("country", F.col("population"))
+    return country_totals(spark, lake_dir).select("country", F.col("inhabitants"))

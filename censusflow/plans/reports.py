@@ -52,10 +52,10 @@ def city_totals(totals_obs: DataFrame) -> DataFrame:
 def country_totals(totals_obs: DataFrame) -> DataFrame:
     """Population per country, truncated; countries with no number dropped.
 
-    Columns: country, population bigint; ordered by country.
+    Columns: country, inhabitants bigint; ordered by country.
     """
-    totals = group_totals(latest_year_totals(totals_obs), ["country"], name="population")
-    out = totals.select("country", truncate("population").alias("population")).where(F.col("population").isNotNull())
+    totals = group_totals(latest_year_totals(totals_obs), ["country"], name="inhabitants")
+    out = totals.select("country", truncate("inhabitants").alias("inhabitants")).where(F.col("inhabitants").isNotNull())
     return sorted_small(out, ["country"])
 
 
@@ -89,10 +89,10 @@ def totals_by_sex(sex_obs: DataFrame) -> DataFrame:
 
     Columns: country, male bigint, female bigint.
     """
-    per_sex = group_totals(latest_year_totals(sex_obs, extra=["sex"]), ["country", "sex"], name="population")
-    per_sex = (per_sex.select("country", "sex", truncate("population").alias("population"))
-               .where(F.col("population").isNotNull()))
-    return pivot_by_label(per_sex, ["country"], {"": F.col("population")})
+    per_sex = group_totals(latest_year_totals(sex_obs, extra=["sex"]), ["country", "sex"], name="inhabitants")
+    per_sex = (per_sex.select("country", "sex", truncate("inhabitants").alias("inhabitants"))
+               .where(F.col("inhabitants").isNotNull()))
+    return pivot_by_label(per_sex, ["country"], {"": F.col("inhabitants")})
 
 
 def sex_shares(sex_obs: DataFrame) -> DataFrame:
@@ -116,7 +116,8 @@ def country_growth(sex_obs: DataFrame, start: int = DEFAULT_PERIOD_START,
 
 
 def _dynamics_report(sex_obs: DataFrame, start: int, end: int, k: int, highest: bool) -> DataFrame:
-    ranked = extremes(country_growth(sex_obs, start, end), "dynamics", k, highest, tie_breaker=["country"])
+    known = country_growth(sex_obs, start, end).where(F.col("dynamics").isNotNull())
+    ranked = extremes(known, "dynamics", k, highest, tie_breaker=["country"])
     guard = F.col("dynamics") >= 1 if highest else F.col("dynamics") <= 1
     return ranked.where(guard).select(
         "country",
@@ -129,7 +130,8 @@ def _dynamics_report(sex_obs: DataFrame, start: int, end: int, k: int, highest:
 def fastest_growing(sex_obs: DataFrame, start: int = DEFAULT_PERIOD_START,
                     end: int = DEFAULT_PERIOD_END, k: int = TOP_K) -> DataFrame:
     """The ``k`` countries with the highest growth ratio over the period,
-    keeping those at 1 or above; ties by country.  NULL ratios rank last.
+    keeping those at 1 or above; ties by country.  A country without a ratio
+    has no rank.
 
     Columns: country, percents_both, percents_male, percents_female (signed
     percent change, two places); in rank order.
@@ -140,8 +142,7 @@ def fastest_growing(sex_obs: DataFrame, start: int = DEFAULT_PERIOD_START,
 def fastest_declining(sex_obs: DataFrame, start: int = DEFAULT_PERIOD_START,
                       end: int = DEFAULT_PERIOD_END, k: int = TOP_K) -> DataFrame:
     """The ``k`` countries with the lowest growth ratio, keeping those at 1
-    or below.  NULL ratios rank first and then drop out, so they can use up
-    places.  Same columns as ``fastest_growing``; in rank order.
+    or below.  A country without a ratio has no rank.  Same columns as ``fastest_growing``; in rank order.
     """
     return _dynamics_report(sex_obs, start, end, k, highest=False)
 

@@ -19,7 +19,7 @@ from censusflow.plans.reports import REPORT_INPUT, REPORTS
 from censusflow.schema import DEFAULT_PERIOD_END, DEFAULT_PERIOD_START
 from censusflow.sinks import write_csv, write_mongodb
 from censusflow.sources.census_lines import census_observations
-from censusflow.sources.csv_files import read_census_files, read_csv
+from censusflow.sources.csv_files import read_census_files
 from censusflow.sources.urls import fetch_lines
 
 # Reports that take a period.
@@ -39,9 +39,8 @@ class RunSettings:
     """Where runs read and write: CSV paths and URLs of the both-sexes and
     by-sex inputs, the CSV output folder, and the MongoDB deployment.
 
-    With ``delivery_rules`` path inputs are read like delivered files
-    (per-file header, footnote trailer cut off, incomplete files skipped)
-    instead of with Spark's CSV reader."""
+    Files by path and by URL are read by the same rules: columns bound by each
+    file's header, footnote trailer cut off, incomplete files skipped."""
 
     both_path: str | None = None
     fm_path: str | None = None
@@ -49,18 +48,15 @@ class RunSettings:
     fm_url: str | None = None
     output_path: str | None = None
     mongodb_uri: str | None = None
-    mongodb_database: str = "population"
+    mongodb_database: str = "census_reports"
     replace_csv: bool = False
-    delivery_rules: bool = False
 
 
 def load_input(spark: SparkSession, settings: RunSettings, load_from: str, which: str) -> DataFrame:
     """Typed observations of the ``totals`` or ``by_sex`` input."""
     if load_from == "path":
         path = settings.both_path if which == "totals" else settings.fm_path
-        if settings.delivery_rules:
-            return read_census_files(spark, path).drop("file_name", "line_no")
-        return read_csv(spark, path)
+        return read_census_files(spark, path).drop("file_name", "line_no", "file_path")
     if load_from == "url":
         url = settings.both_url if which == "totals" else settings.fm_url
         urls = spark.createDataFrame([(url,)], "source_url string")

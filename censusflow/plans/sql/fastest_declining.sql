@@ -9,7 +9,7 @@ WITH kept AS (
            TRY_CAST(value AS DECIMAL(20,4)) AS value, footnotes
     FROM kept
 ), per AS (
-    SELECT * FROM obs WHERE year BETWEEN 2010 AND 2017
+    SELECT * FROM obs WHERE year BETWEEN 2010 AND 2017 AND value IS NOT NULL
 ), base AS (
     SELECT country, city, city_type, sex,
            first_value(value) OVER (PARTITION BY country, city, city_type, sex
@@ -39,6 +39,6 @@ SELECT country,
        round(((dynamics - 1) * 100)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS percents_both,
        round(((dynamics_male - 1) * 100)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS percents_male,
        round(((dynamics_female - 1) * 100)::VARCHAR::DECIMAL(38,20), 2)::DOUBLE AS percents_female
-FROM (SELECT * FROM ratios ORDER BY dynamics ASC NULLS FIRST, country ASC NULLS FIRST LIMIT 5) ranked
+FROM (SELECT * FROM ratios WHERE dynamics IS NOT NULL ORDER BY dynamics ASC NULLS FIRST, country ASC NULLS FIRST LIMIT 5) ranked
 WHERE dynamics <= 1
 ORDER BY dynamics ASC NULLS FIRST, country ASC NULLS FIRST

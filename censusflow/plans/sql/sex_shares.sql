@@ -12,12 +12,12 @@ WITH kept AS (
     SELECT * FROM obs
     QUALIFY dense_rank() OVER (PARTITION BY country, city, city_type ORDER BY year DESC NULLS LAST) = 1
 ), per_sex AS (
-    SELECT country, sex, CAST(trunc(sum(value)) AS BIGINT) AS population
+    SELECT country, sex, CAST(trunc(sum(value)) AS BIGINT) AS inhabitants
     FROM latest GROUP BY country, sex HAVING sum(value) IS NOT NULL
 ), piv AS (
     SELECT country,
-           CAST(sum(CASE WHEN sex = 'Male' THEN population ELSE 0 END) AS BIGINT) AS male,
-           CAST(sum(CASE WHEN sex = 'Female' THEN population ELSE 0 END) AS BIGINT) AS female
+           CAST(sum(CASE WHEN sex = 'Male' THEN inhabitants ELSE 0 END) AS BIGINT) AS male,
+           CAST(sum(CASE WHEN sex = 'Female' THEN inhabitants ELSE 0 END) AS BIGINT) AS female
     FROM per_sex GROUP BY country
 )
 SELECT country,

@@ -4,8 +4,7 @@ The eleven columns bind by header name, whatever their order; extra
 columns are dropped, and a missing one is an error.  Fields follow RFC 4180
 (doubled quotes inside quoted fields).  All files under one path must share
 one header layout, since Spark binds every file to the first file's
-columns; ``read_csv_files`` reads several layouts one path each.  The
-footnote trailer is not recognised by Spark's CSV reader: its short lines
+columns.  The footnote trailer is not recognised by Spark's CSV reader: its short lines
 drop out only while the ``Value`` column lies beyond their two fields.
 ``read_census_files`` applies the full delivery rules (trailer, per-file
 header, rejected files) to files by path.
@@ -51,30 +50,6 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return type_observations(normalize_columns(read_csv_text(spark, path)))
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], skip_incomplete: bool = False) -> DataFrame:
-    """Typed observations from several census CSV files, each bound by its
-    own header, with the source ``file_name`` first.
-
-    Each path is one scan, so files may differ in column order.  A file
-    lacking a required column raises, or is left out with
-    ``skip_incomplete``.  Many files of one layout are better read as one
-    path; mixed deliveries at scale belong in the line-table ingest.
-    """
-    parts = []
-    for path in paths:
-        raw = read_csv_text(spark, path)
-        if skip_incomplete and missing_headers(raw):
-            continue
-        named = raw.withColumn("file_name", F.col("_metadata.file_name"))
-        parts.append(type_observations(normalize_columns(named, keep=["file_name"]), keep=["file_name"]))
-    if not parts:
-        raise ValueError("no readable census file among the paths")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def read_census_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed observation rows of the census CSV files at ``path``, with the
     delivery rules of the line-table ingest: columns bound by each file's
@@ -82,8 +57,12 @@ def read_census_files(spark: SparkSession, path: str) -> DataFrame:
     files lacking a required column skipped.
 
     Files are read as numbered lines in parallel (a large file spreads over
-    many tasks) and parsed like a line table.  Columns: file_name, line_no
-    and the eleven observation columns.
+    many tasks) and parsed like a line table.  Files of the same name in
+    different folders are different files.  Columns: file_name, line_no, the
+    eleven observation columns and file_path.
     """
-    lines = read_numbered_lines(spark, path).select("file_name", "line_no", "line")
-    return census_observations(lines, key="file_name")
+    lines = read_numbered_lines(spark, path).select("file_path", "line_no", "line")
+    found = census_observations(lines, key="file_path")
+    # Paths are URL-encoded, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.element_at(F.split("file_path", "/"), -1), F.lit("+"), F.lit("%2B")))
+    return found.select(name.alias("file_name"), *(c for c in found.columns if c != "file_path"), "file_path")

@@ -46,14 +46,18 @@ def type_observations(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(*cols)
 
 
-def prepare_observations(raw: DataFrame, drop_copies: bool = True) -> DataFrame:
+def prepare_observations(raw: DataFrame, drop_copies: bool = True, merge_spellings: bool = False) -> DataFrame:
     """Typed observations from a raw text table.
 
     Rows with a blank value are dropped on the raw text (an unreadable
     value is kept: it still marks its year as reported).  With
-    ``drop_copies`` rows equal in all eleven record fields count once.
+    ``drop_copies`` rows equal in all eleven record fields count once; with
+    ``merge_spellings`` that is decided after each city took its one spelling,
+    so a record delivered under two spellings counts once too.
     """
     kept = raw.select(*OBSERVATION_COLUMNS).where(F.col("value").isNotNull() & (F.col("value") != ""))
+    if merge_spellings:
+        kept = merge_city_spellings(kept)
     if drop_copies:
         kept = kept.dropDuplicates(OBSERVATION_COLUMNS)
     return type_observations(kept)
@@ -65,10 +69,7 @@ def read_observations(spark: SparkSession, path: str, drop_copies: bool = True,
 
     With ``merge_spellings`` a city spelled several ways within a country
     (case, trailing spaces, Unicode form) takes one spelling, so its
-    records form one series (see ``operators.cities``); the de-duplicated
-    rows are then cached for the two passes that read them and stay cached
-    until the caller unpersists them (``spark.catalog.clearCache()``).  With
-    ``loaded_before`` (a timestamp, e.g. ``"2016-01-01 00:00:00+00:00"``)
+    records form one series (see ``operators.cities``).  With ``loaded_before`` (a timestamp, e.g. ``"2016-01-01 00:00:00+00:00"``)
     only rows that had landed by then are read, so a report can be
     reproduced as it stood at that time; the filter reaches the Parquet
     scan.
@@ -76,11 +77,4 @@ def read_observations(spark: SparkSession, path: str, drop_copies: bool = True,
     raw = read_lake_table(spark, path)
     if loaded_before is not None:
         raw = raw.where(F.col("loaded_at") < F.to_timestamp(F.lit(loaded_before)))
-    obs = prepare_observations(raw, drop_copies)
-    if merge_spellings:
-        # The spelling table and the rows both read the de-duplicated
-        # observations: keep them (memory, then disk; rebuilt from lineage
-        # if an executor is lost) instead of running the copy-removal
-        # shuffle twice.
-        obs = merge_city_spellings(obs.persist())
-    return obs
+    return prepare_observations(raw, drop_copies, merge_spellings)

@@ -57,22 +57,24 @@ class LandingBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ided = with_read_order(batch).persist()
-        # One path per file name: a name delivered twice (in two folders)
-        # counts once, here and against earlier batches.  Decided on the
-        # small per-split table, before any line is joined.
-        splits = first_path_per_name(split_offsets(ided))
-        registry = _read_registry(spark, self.path(DELIVERED))
-        if registry is not None:
-            earlier = registry.where(F.col("batch_id") < batch_id).select("file_name")
-            splits = splits.join(earlier, on="file_name", how="left_anti")
-        lines = number_lines(ided, splits).select("file_name", "line_no", "line").persist()
-        layouts = file_layouts(lines).persist()
-        obs = bind_observations(data_lines(lines, layouts))
-        self._write(obs, OBSERVATIONS, batch_id)
-        self._write(layouts.select("file_name", "missing_columns"), DELIVERED, batch_id)
-        layouts.unpersist()
-        lines.unpersist()
-        ided.unpersist()
+        try:
+            # One path per file name: a name delivered twice (in two folders)
+            # counts once, here and against earlier batches.  Decided on the
+            # small per-split table, before any line is joined.
+            splits = first_path_per_name(split_offsets(ided))
+            registry = _read_registry(spark, self.path(DELIVERED))
+            if registry is not None:
+                earlier = registry.where(F.col("batch_id") < batch_id).select("file_name")
+                splits = splits.join(earlier, on="file_name", how="left_anti")
+            lines = number_lines(ided, splits).select("file_name", "line_no", "line")
+            layouts = file_layouts(lines).persist()
+            try:
+                self._write(bind_observations(data_lines(lines, layouts)), OBSERVATIONS, batch_id)
+                self._write(layouts.select("file_name", "missing_columns"), DELIVERED, batch_id)
+            finally:
+                layouts.unpersist()
+        finally:
+            ided.unpersist()
 
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -92,7 +94,9 @@ def start_file_ingest(spark: SparkSession, landing_dir: str, output_dir: str, ch
     steps after each batch.
     """
     reader = (spark.readStream.format("text").option("lineSep", "\n")
-              .option("recursiveFileLookup", True))
+              .option("recursiveFileLookup", True)
+              # A file counts as new however old its timestamp is.
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select(

@@ -74,4 +74,5 @@ FASTEST_DECLINING = [
     ("Bora", -15.0, -25.0, -5.0),
     ("Gala", -2.0, -2.0, None),
     ("Elba", -0.5, -0.5, None),
+    ("Cora", 0.0, 0.0, 0.0),
 ]

@@ -72,7 +72,7 @@ def test_header_only_gives_empty_reports_with_schema(spark, scratch):
     obs = read_csv(spark, path)
     out = reports.country_totals(obs)
     assert out.count() == 0
-    assert out.columns == ["country", "population"]
+    assert out.columns == ["country", "inhabitants"]
 
 
 def test_reordered_and_extra_columns_bind_by_name(spark, scratch, totals):

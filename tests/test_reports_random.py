@@ -60,7 +60,8 @@ def growth(rows, start, end):
     per = [r for r in rows if r[4] is not None and start <= r[4] <= end]
     series = defaultdict(list)
     for r in per:
-        series[(r[0], r[1], r[2], r[3])].append(r)
+        if r[6] is not None:  # a row without a readable value counts for neither side
+            series[(r[0], r[1], r[2], r[3])].append(r)
 
     def order(r):
         return (r[4], (r[5] is not None, r[5] or 0), (r[6] is not None, r[6] or 0))

@@ -27,7 +27,7 @@ def read_report(folder):
 def test_run_report_from_path_to_csv(spark, settings):
     run_report(spark, settings, "population", "path", "csv")
     assert read_report(f"{settings.output_path}/population") == [
-        ["country", "population"], ["Alba", "3810000"], ["Bora, Republic of", "20000"], ["Dora", "2000000"]]
+        ["country", "inhabitants"], ["Alba", "3810000"], ["Bora, Republic of", "20000"], ["Dora", "2000000"]]
 
 
 def test_run_report_from_url_replaces_earlier_output_when_asked(spark, settings):
@@ -52,10 +52,3 @@ def test_failed_request_does_not_run(spark, settings):
     (row,) = resolve_requests(req).collect()
     with pytest.raises(ValueError):
         run_resolved(spark, settings, row)
-
-
-def test_run_report_with_delivery_rules(spark, settings, scratch):
-    settings.delivery_rules = True
-    run_report(spark, settings, "population", "path", "csv")
-    assert read_report(f"{settings.output_path}/population") == [
-        ["country", "population"], ["Alba", "3810000"], ["Bora, Republic of", "20000"], ["Dora", "2000000"]]

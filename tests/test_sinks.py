@@ -64,7 +64,7 @@ def test_mongodb_sink_options_and_rows(spark, scratch):
     # No database or connector here: a recording source stands in for it.
     spark.dataSource.register(RecordingSource)
     record = f"{scratch}/record.txt"
-    df = spark.createDataFrame([("Alba", 3810000)], "country string, population bigint").repartition(2)
+    df = spark.createDataFrame([("Alba", 3810000)], "country string, inhabitants bigint").repartition(2)
     write_mongodb(df, "mongodb://db.example/", "population", "population",
                   options={"record_to": record}, fmt="recording_mongodb")
     with open(record, encoding="utf-8") as fh:
