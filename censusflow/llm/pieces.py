@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain, groupby
 
 import ahocorasick
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _UNKNOWN = " ⁇ "
-_KEPT_UNITS = 400_000
+_KEPT_UNITS = 250_000
 _LONGEST_KEPT = 48
 
 
@@ -54,11 +55,6 @@ class PieceCodec:
         for byte in range(256):
             self.surfaces[self.bytes_first + byte] = bytes([byte])
         self.plain = frozenset(plain)
-        # Backwards, the matches that end at a position are those that start there forwards.
-        self.backwards = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.backwards.add_word(piece[::-1], piece)
-        self.backwards.make_automaton()
         joined = [p for p in self.ids if len(p) > 1]
         # No piece reaches from a word into the next space, or over a character that is only a piece by itself.
         if any(SPACE in p.lstrip(SPACE) for p in joined):
@@ -69,6 +65,16 @@ class PieceCodec:
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
+    @cached_property
+    def backwards(self) -> ahocorasick.Automaton:
+        """All pieces, reversed: matches that end at a position of a reversed text
+        are those that start there in the text itself."""
+        automaton = ahocorasick.Automaton()
+        for piece in self.ids:
+            automaton.add_word(piece[::-1], piece)
+        automaton.make_automaton()
+        return automaton
+
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best pair, leftmost first."""
         parts = list(text)
