@@ -18,6 +18,7 @@ from censusflow.plans.validation import validate_census_files
 from censusflow.schema import DEFAULT_PERIOD_END, DEFAULT_PERIOD_START
 from censusflow.session import staging_dir
 from censusflow.sinks import write_csv
+from censusflow.sources.census_lines import census_observations
 from censusflow.sources.lake import read_observations
 
 # Table names inside a lake folder.
@@ -131,6 +132,18 @@ def ingest_census_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     return read_ingested(spark, paths)
 
 
+def delivered_country_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Inhabitants per country, computed from the delivered both-sexes files and
+    saved as one sorted CSV file with a header, which is read back.
+
+    Every delivered line counts: a repeated line is added again."""
+    lines = spark.read.parquet(table_path(lake_dir, DELIVERIES_TABLE)).where(F.col("file_name").contains("_both_"))
+    report = reports.country_totals(census_observations(lines.select("file_name", "line_no", "line")))
+    path = staging_dir(spark, "delivered-country-totals")
+    write_csv(report, path, order_by=["country"], single_file=True, mode="overwrite")
+    return spark.read.schema("country string, inhabitants bigint").option("header", True).option("escape", '"').csv(path)
+
+
 def run_request_dispatch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Resolved report runs for every run request."""
     return resolve_requests(spark.read.parquet(table_path(lake_dir, REQUESTS_TABLE)))

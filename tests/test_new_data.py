@@ -3,6 +3,7 @@
 import os
 import time
 
+import brute
 from censusflow.plans import lake_jobs, reports
 from censusflow.plans.dispatch import resolve_requests
 from censusflow.sources.lake import prepare_observations
@@ -62,3 +63,19 @@ def test_stream_ingests_a_file_with_an_old_timestamp_after_a_restart(spark, scra
     land("a_both_1.csv")
     land("b_both_1.csv", age_days=30)
     assert sorted(r["file_name"] for r in read_stream_output(spark, f"{scratch}/out").collect()) == ["a_both_1.csv", "b_both_1.csv"]
+
+
+def test_delivered_totals_add_every_line_of_the_newest_year(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/census_files.parquet").where("file_name like '%both%'").select("file_name", "line_no", "line")
+    series = {}
+    for row in brute.ingest([tuple(r) for r in lines.collect()]).values():
+        country, year, city, kind, value = row[0], row[1], row[4], row[5], row[9]
+        series.setdefault((country, city, kind), []).append((-1 if year is None else year, value))
+    want = {}
+    for (country, _, _), rows in series.items():
+        newest = max(year for year, _ in rows)
+        for year, value in rows:
+            if year == newest and value is not None:
+                want[country] = want.get(country, 0) + value
+    found = lake_jobs.delivered_country_totals(spark, f"{data_root}/sf0.001").collect()
+    assert {r["country"]: r["inhabitants"] for r in found} == {c: int(v) for c, v in want.items()} and len(found) == len(want)
