@@ -13,8 +13,10 @@ the full shingle sets.
 Large groups stay linear.  Documents with equal sets count once.  Each posting
 list is first compared with two of its documents only, which joins most of a
 large group of near copies; after that only documents of different groups are
-compared, in blocks, however long the list is, by a longer signature that tells
-documents just short of the similarity from linked ones.
+compared, in blocks, however long the list is, by a second signature that tells
+documents just short of the similarity from linked ones: the shingles fall into
+bins, and each bin keeps its smallest.  Bins that differ each hold a shingle that
+only one of the two documents has, which bounds their number for linked ones.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ from .lineage import written
 from .words import shingle_numbers, split_words, word_numbers
 
 COORDINATES = 48
-WIDE = 256  # coordinates of the longer signature, one byte each
+BINS = 1024  # bins of the second signature, one byte each
 _HUBS = 3  # documents that each is first compared with
 _BLOCK = 1024  # documents of one posting list that a task compares with as many others
 
@@ -51,30 +53,52 @@ def least_matches(percent: int, coordinates: int = COORDINATES, missed: float =
     return coordinates
 
 
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    """One byte of the smallest shingle in each bin, 0 for an empty bin; shingles come sorted."""
+    bins = (shingles >> np.uint64(54)).astype(np.int64)  # the ten highest bits name one of 1024
+    first = np.flatnonzero(np.diff(bins, prepend=-1))
+    out = np.zeros(BINS, np.uint8)
+    out[bins[first]] = shingles[first] % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def _may_be_similar(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the ``others`` can reach the similarity with ``one``, by their bins and numbers of shingles.
+
+    Similar sets have few shingles that only one of them has, and no more bins can
+    differ.  In long texts most bins hold several shingles; there, of the bins that
+    are not empty in both, a share as large as the similarity agrees, give or take
+    four standard deviations."""
+    differ = np.count_nonzero(others != one, axis=1)
+    may = (100 + percent) * differ <= (100 - percent) * (sizes + size)
+    filled = np.count_nonzero(others[may] | one, axis=1)
+    share = percent / 100
+    may[may] = filled - differ[may] >= share * filled - 4 * np.sqrt(share * (1 - share) * filled)
+    return may
+
+
 def _signatures(shingle_words: int, coordinates: int):
     draw = np.random.default_rng(7)
-    drawn = coordinates + WIDE
-    factors = draw.integers(0, 2**63, drawn, np.uint64) * np.uint64(2) + np.uint64(1)
-    offsets = draw.integers(0, 2**63, drawn, np.uint64)
+    factors = draw.integers(0, 2**63, coordinates, np.uint64) * np.uint64(2) + np.uint64(1)
+    offsets = draw.integers(0, 2**63, coordinates, np.uint64)
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, sets, signatures, wide = [], [], [], []
+            counts, sets, signatures, binned = [], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = np.unique(shingle_numbers(word_numbers(split_words(text)), shingle_words))
                 counts.append(len(shingles))
                 sets.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                least = np.full(drawn, 2**64 - 1, np.uint64)
+                least = np.full(coordinates, 2**64 - 1, np.uint64)
                 with np.errstate(over="ignore"):
                     for at in range(0, len(shingles), 128):
                         part = shingles[at:at + 128, None] * factors + offsets
                         least = np.minimum(least, part.min(axis=0))
-                least = (least >> np.uint64(32)).astype(np.uint32)
-                signatures.append(least[:coordinates].view(np.int32))
-                wide.append(least[coordinates:].astype(np.uint8).tobytes())
+                signatures.append((least >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                binned.append(_bins(shingles).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(signatures, pa.list_(pa.int32())), pa.array(wide, pa.binary())],
-                ["id", "n_shingles", "set", "signature", "wide"])
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.binary()), pa.array(signatures, pa.list_(pa.int32())), pa.array(binned, pa.binary())],
+                ["id", "n_shingles", "set", "signature", "bins"])
 
     return signed
 
@@ -108,11 +132,11 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, shingle_wor
             .where(_similar(percent, shingle_words)("text_a", "text_b")).select("a", "b"))
 
 
-def _collisions(least: int):
-    """Pairs of one cell's documents that are in different groups and collide often enough."""
+def _collisions(percent: int):
+    """Pairs of one cell's documents that are in different groups and may be similar."""
     def collide(cell: pd.DataFrame) -> pd.DataFrame:
         ids, groups = cell["id"].to_numpy(), cell["component"].to_numpy()
-        signatures = np.frombuffer(b"".join(cell["wide"]), np.uint8).reshape(len(cell), WIDE)
+        bins, sizes = np.frombuffer(b"".join(cell["bins"]), np.uint8).reshape(len(cell), BINS), cell["n_shingles"].to_numpy()
         side = cell["side"].to_numpy()
         # A cell on the diagonal holds one block, others hold two.
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side != -1)
@@ -120,7 +144,7 @@ def _collisions(least: int):
         for i in left:
             others = right[(groups[right] != groups[i])]
             others = others[(ids[others] > ids[i])] if side[i] == 0 else others
-            hits = others[(signatures[others] == signatures[i]).sum(axis=1) >= least]
+            hits = others[_may_be_similar(bins[i], sizes[i], bins[others], sizes[others], percent)]
             out += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in hits]
         return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
@@ -141,10 +165,10 @@ def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     """
     least = least_matches(percent, coordinates)
     source = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    signed = written(source.mapInArrow(_signatures(shingle_words, coordinates), "id long, n_shingles long, set binary, signature array<int>, wide binary"))
+    signed = written(source.mapInArrow(_signatures(shingle_words, coordinates), "id long, n_shingles long, set binary, signature array<int>, bins binary"))
     filled = signed.where("n_shingles > 0")
     # One document stands for all with the same set.
-    stands = written(filled.groupBy("set").agg(F.min(F.struct("id", "signature", "wide")).alias("one")).select("set", "one.*"))
+    stands = written(filled.groupBy("set").agg(F.min(F.struct("id", "signature", "n_shingles", "bins")).alias("one")).select("set", "one.*"))
     signatures = stands.select("id", "signature")
 
     posted = written(_postings(signatures, least))
@@ -169,8 +193,8 @@ def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component",
                      F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
-             .join(stands.select("id", "wide"), "id"))
-    rest = cells.groupBy("token", "i", "j").applyInPandas(_collisions(least_matches(percent, WIDE)), "a long, b long").distinct()
+             .join(stands.select("id", "n_shingles", "bins"), "id"))
+    rest = cells.groupBy("token", "i", "j").applyInPandas(_collisions(percent), "a long, b long").distinct()
     more = _confirmed(rest, source, percent, shingle_words)
 
     classes = filled.select("id", "set").join(stands.select("set", F.col("id").alias("first")), "set").select("id", "first")
