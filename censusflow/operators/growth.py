@@ -61,13 +61,23 @@ def growth_totals(obs: DataFrame, series: Sequence[str] = SEX_SERIES,
     Rows without a readable value are left out first, so both sides cover the
     same rows.
     """
-    obs = obs.where(F.col("value").isNotNull())
+    return totals_of_years(series_years(obs, series), series, by)
+
+
+def series_years(obs: DataFrame, series: Sequence[str] = SEX_SERIES) -> DataFrame:
+    """Per series and year: the number of readable rows and the first and last
+    published record.  ``totals_of_years`` continues from here, for one period or many."""
     rec = F.struct("source_year", "value")
-    per_year = obs.groupBy(*series, "year").agg(
+    return obs.where(F.col("value").isNotNull()).groupBy(*series, "year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(rec).alias("first_rec"),
         F.max(rec).alias("last_rec"),
     )
+
+
+def totals_of_years(per_year: DataFrame, series: Sequence[str] = SEX_SERIES,
+                    by: Sequence[str] = ("country", "sex")) -> DataFrame:
+    """The totals of ``growth_totals`` from the rows of ``series_years``."""
     per_series = per_year.groupBy(*series).agg(
         F.min(F.struct("year", "first_rec"))["first_rec"]["value"].alias("first_value"),
         F.sum("rows").alias("rows"),

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow import operators as ops
-from censusflow.plans import footnotes, reports
+from censusflow.plans import city_figures, footnotes, reports
 from censusflow.plans.dispatch import resolve_requests
 from censusflow.plans.ingest import ingest_lines, read_ingested
+from censusflow.plans.requested_growth import requested_growth
 from censusflow.plans.validation import validate_census_files
-from censusflow.schema import DEFAULT_PERIOD_END, DEFAULT_PERIOD_START
+from censusflow.schema import DEFAULT_PERIOD_END, DEFAULT_PERIOD_START, FEMALE, MALE
 from censusflow.session import staging_dir
 from censusflow.sinks import write_csv
 from censusflow.sources.census_lines import census_observations
@@ -28,6 +29,10 @@ DELIVERIES_TABLE = "census_files"
 REQUESTS_TABLE = "run_requests"
 FOOTNOTES_TABLE = "value_footnotes"
 
+# Parts of a delivered file's name that tell what it counts.
+BOTH_SEXES_FILES = "_both_"
+BY_SEX_FILES = "_fm_"
+
 
 def table_path(lake_dir: str, table: str) -> str:
     """The Parquet path of ``table`` inside ``lake_dir``."""
@@ -66,14 +71,16 @@ def sex_shares(spark: SparkSession, lake_dir: str) -> DataFrame:
     return reports.sex_shares(by_sex_observations(spark, lake_dir))
 
 
-def fastest_growing(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The five fastest-growing countries over 2010-2017 (see ``reports.fastest_growing``)."""
-    return reports.fastest_growing(by_sex_observations(spark, lake_dir))
+def fastest_growing(spark: SparkSession, lake_dir: str, start: int = DEFAULT_PERIOD_START,
+                    end: int = DEFAULT_PERIOD_END) -> DataFrame:
+    """The five fastest-growing countries over a period (see ``reports.fastest_growing``)."""
+    return reports.fastest_growing(by_sex_observations(spark, lake_dir), start, end)
 
 
-def fastest_declining(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The five fastest-declining countries over 2010-2017 (see ``reports.fastest_declining``)."""
-    return reports.fastest_declining(by_sex_observations(spark, lake_dir))
+def fastest_declining(spark: SparkSession, lake_dir: str, start: int = DEFAULT_PERIOD_START,
+                      end: int = DEFAULT_PERIOD_END) -> DataFrame:
+    """The five fastest-declining countries over a period (see ``reports.fastest_declining``)."""
+    return reports.fastest_declining(by_sex_observations(spark, lake_dir), start, end)
 
 
 # --- the building blocks, each on its own ----------------------------------
@@ -132,13 +139,50 @@ def ingest_census_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     return read_ingested(spark, paths)
 
 
+def delivered_observations(spark: SparkSession, lake_dir: str, *named: str) -> DataFrame:
+    """Typed observations of the delivered files whose name has one of these parts; of all without any."""
+    lines = spark.read.parquet(table_path(lake_dir, DELIVERIES_TABLE)).select("file_name", "line_no", "line")
+    if named:
+        lines = lines.where(F.col("file_name").rlike("|".join(named)))
+    return census_observations(lines)
+
+
+def country_yearly_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Inhabitants per country for every year, gaps between a city's figures filled."""
+    return city_figures.country_yearly_totals(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
+def unit_slip_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Delivered head counts that are likely in the wrong unit."""
+    return city_figures.unit_slips(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
+def sex_sum_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Delivered male and female counts against the delivered totals, by city and year."""
+    obs = delivered_observations(spark, lake_dir, BOTH_SEXES_FILES, BY_SEX_FILES)
+    name = F.col("file_name")
+    return city_figures.sex_sum_reconciliation(obs, name.contains(BOTH_SEXES_FILES), name.contains(BY_SEX_FILES))
+
+
+def figure_revisions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The history of every delivered figure as later publications corrected it."""
+    return city_figures.figure_revisions(delivered_observations(spark, lake_dir))
+
+
+def requested_growth_reports(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The growth ranking of every valid request, from the delivered by-sex files.
+
+    Only rows labelled Male or Female count."""
+    obs = delivered_observations(spark, lake_dir, BY_SEX_FILES).where(F.col("sex").isin(MALE, FEMALE))
+    return requested_growth(run_request_dispatch(spark, lake_dir), obs)
+
+
 def delivered_country_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Inhabitants per country, computed from the delivered both-sexes files and
     saved as one sorted CSV file with a header, which is read back.
 
     Every delivered line counts: a repeated line is added again."""
-    lines = spark.read.parquet(table_path(lake_dir, DELIVERIES_TABLE)).where(F.col("file_name").contains("_both_"))
-    report = reports.country_totals(census_observations(lines.select("file_name", "line_no", "line")))
+    report = reports.country_totals(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
     path = staging_dir(spark, "delivered-country-totals")
     write_csv(report, path, order_by=["country"], single_file=True, mode="overwrite")
     return spark.read.schema("country string, inhabitants bigint").option("header", True).option("escape", '"').csv(path)

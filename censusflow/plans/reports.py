@@ -24,7 +24,7 @@ The definitions are deliberately literal, and several look surprising:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from censusflow.functions import percent_change, round2, share, truncate
@@ -119,12 +119,13 @@ def _dynamics_report(sex_obs: DataFrame, start: int, end: int, k: int, highest:
     known = country_growth(sex_obs, start, end).where(F.col("dynamics").isNotNull())
     ranked = extremes(known, "dynamics", k, highest, tie_breaker=["country"])
     guard = F.col("dynamics") >= 1 if highest else F.col("dynamics") <= 1
-    return ranked.where(guard).select(
-        "country",
-        round2(percent_change("dynamics")).alias("percents_both"),
-        round2(percent_change("dynamics_male")).alias("percents_male"),
-        round2(percent_change("dynamics_female")).alias("percents_female"),
-    )
+    return ranked.where(guard).select("country", *growth_percents())
+
+
+def growth_percents() -> list[Column]:
+    """The growth ratios as signed percent changes with two places."""
+    return [round2(percent_change(f"dynamics{of}")).alias(f"percents{name}")
+            for of, name in [("", "_both"), ("_male", "_male"), ("_female", "_female")]]
 
 
 def fastest_growing(sex_obs: DataFrame, start: int = DEFAULT_PERIOD_START,
