@@ -142,7 +142,9 @@ def _collisions(percent: int):
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side != -1)
         out = []
         for i in left:
-            others = right[(groups[right] != groups[i])]
+            # Sets of too different sizes can't be similar.
+            near_size = 100 * np.minimum(sizes[right], sizes[i]) >= percent * np.maximum(sizes[right], sizes[i])
+            others = right[near_size & (groups[right] != groups[i])]
             others = others[(ids[others] > ids[i])] if side[i] == 0 else others
             hits = others[_may_be_similar(bins[i], sizes[i], bins[others], sizes[others], percent)]
             out += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in hits]
