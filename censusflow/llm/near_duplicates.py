@@ -37,7 +37,7 @@ from .lineage import written
 from .words import shingle_numbers, split_words, word_numbers
 
 COORDINATES = 48
-BINS = 1024  # bins of the second signature, one byte each
+BINS = 512  # bins of the second signature, one byte each
 _HUBS = 3  # documents that each is first compared with
 _BLOCK = 1024  # documents of one posting list that a task compares with as many others
 
@@ -55,7 +55,7 @@ def least_matches(percent: int, coordinates: int = COORDINATES, missed: float =
 
 def _bins(shingles: np.ndarray) -> np.ndarray:
     """One byte of the smallest shingle in each bin, 0 for an empty bin; shingles come sorted."""
-    bins = (shingles >> np.uint64(54)).astype(np.int64)  # the ten highest bits name one of 1024
+    bins = (shingles >> np.uint64(55)).astype(np.int64)  # the nine highest bits name one of 512
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     out = np.zeros(BINS, np.uint8)
     out[bins[first]] = shingles[first] % np.uint64(255) + np.uint64(1)
