@@ -1,11 +1,14 @@
 """Removing passages that repeat within or across documents.
 
-Each text is read in units: its lines, with long ones cut further at words that
-the text itself marks, so that a passage is cut in the same places wherever it
-stands, even inside a line.  Units are compared without regard to letter case
-of A to Z and white space.  The earliest occurrence stays, by document id and
-then by position; every later stretch of repeated units is removed if it is
-long enough to be a passage and not a common phrase.
+Every run of words that came before goes, also inside a line or across lines, if
+it is long enough to be a passage and not a common phrase.  Texts are compared word by word, without
+regard to letter case of A to Z and white space.  The earliest occurrence
+stays, by document id and then by position.
+
+Comparing all runs of ``min_words`` words would take a row for each word.  So
+documents first list anchors, short runs picked by their content alone such
+that every long run holds one and picks the same one wherever it stands.  Long
+runs are then compared only where another document has their anchor.
 """
 
 from __future__ import annotations
@@ -18,102 +21,164 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .lineage import written
 from .words import split_words, word_numbers
 
-LONGEST_UNIT = 16
-_REACH = 3
+MIN_WORDS = 25
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 2**64)
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
+_NONE = np.zeros(0, np.int64)
 
 
-def units(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of a text's words: start and end in characters; of its units: first word and digest.
+def _digester(numbers: np.ndarray):
+    """A function that gives one even number for each run of words, from sums over the text's beginnings."""
+    n = len(numbers)
+    powers, inverse = (np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, f, np.uint64)))) for f in (_FACTOR, _INVERSE))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(numbers * powers[:n], dtype=np.uint64)))
+
+    def digests(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        found = (sums[end] - sums[first]) * inverse[first]
+        found = (found ^ (found >> np.uint64(32))) * _MIX
+        return ((found ^ (found >> np.uint64(29))) << np.uint64(1)).view(np.int64)
+
+    return digests
 
-    A unit starts at the first word of a line, at a word whose number is the
-    smallest among the three words on either side, and after 16 words."""
-    none = np.zeros(0, np.int64)
+
+def _parts(text: str | None, min_words: int):
+    """Of a text: the start of each word in characters; first word, end and digest of
+    its lines and paragraphs, whose digests are odd; the same of its runs of
+    ``min_words`` words; and the anchor of each run."""
     numbers = word_numbers(split_words(text))
     n = len(numbers)
     if not n:
-        return none, none, none, none
+        return _NONE, (_NONE,) * 3, (_NONE,) * 3, _NONE
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    inside = np.concatenate(([False], (codes != 32) & ((codes < 9) | (codes > 13)), [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    opens = np.diff(np.searchsorted(np.flatnonzero(codes == 10), starts), prepend=-1) != 0
-    padded = np.concatenate((np.full(_REACH, 2**64 - 1, np.uint64), numbers, np.full(_REACH, 2**64 - 1, np.uint64)))
-    least = np.ones(n, bool)
-    for shift in range(1, _REACH + 1):
-        least &= (numbers < padded[_REACH - shift:_REACH - shift + n]) & (numbers < padded[_REACH + shift:_REACH + shift + n])
-    opens |= least
-    first = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
-    place = np.arange(n) - first
-    opens |= place % LONGEST_UNIT == 0
-    factors = np.random.default_rng(11).integers(0, 2**63, LONGEST_UNIT, np.uint64) * np.uint64(2) + np.uint64(1)
-    heads = np.flatnonzero(opens)
-    digests = np.add.reduceat(numbers * factors[place % LONGEST_UNIT], heads)
-    return starts, ends, heads, (digests ^ (digests >> np.uint64(31))).view(np.int64)
-
-
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's different units."""
-    for batch in batches:
-        ids, digests = batch.column(0).to_pylist(), [np.unique(units(t)[3]) for t in batch.column(1).to_pylist()]
-        counts = [len(d) for d in digests]
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(ids, np.int64), counts)), pa.array(np.concatenate([*digests, np.zeros(0, np.int64)]))], ["id", "digest"])
-
-
-def cut(text: str | None, repeated: np.ndarray, min_words: int) -> tuple[str | None, list[dict]]:
-    """The text without its repeated stretches of at least ``min_words`` words,
-    and where they were.  A unit is repeated if its digest is in ``repeated``
-    or came earlier in the text."""
-    starts, ends, heads, digests = units(text)
-    if not len(heads):
+    inside = np.concatenate(([False], (codes != 32) & ((codes < 9) | (codes > 13))))
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1])
+    digests = _digester(numbers)
+    lines = (_NONE,) * 3
+    if n < min_words:
+        return starts, lines, (_NONE,) * 3, _NONE
+    # An anchor is the smallest digest among a run's stretches of a third of its length.
+    size = max(1, min_words // 3)
+    at = np.arange(n - size + 1)
+    anchors, reach, span = digests(at, at + size), 1, min_words - size + 1
+    while reach < span:
+        step = min(reach, span - reach)
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+        reach += step
+    at = np.arange(n - min_words + 1)
+    return starts, lines, (at, at + min_words, digests(at, at + min_words)), anchors
+
+
+def units(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a text's words: start in characters; of all that is compared in it: first word, end and digest."""
+    starts, lines, runs, _ = _parts(text, min_words)
+    return starts, *(np.concatenate(both) for both in zip(lines, runs))
+
+
+def cut(text: str | None, repeated: np.ndarray, min_words: int = MIN_WORDS) -> tuple[str | None, list[dict]]:
+    """The text without its repeated passages, and where they were.  A passage is
+    repeated if its digest is in ``repeated`` or if it came earlier in the text
+    without overlapping."""
+    starts, first, end, digests = units(text, min_words)
+    if not len(digests):
         return text, []
-    again = np.ones(len(heads), bool)
-    again[np.unique(digests, return_index=True)[1]] = False
-    again |= np.isin(digests, repeated)
+    _, earliest, same = np.unique(digests, return_index=True, return_inverse=True)
+    again = first >= end[earliest[same]]
+    if len(repeated):
+        again |= np.isin(digests, repeated)
     if not again.any():
         return text, []
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], again, [False])).astype(np.int8)))
-    bounds = np.append(heads, len(starts))
+    n = len(starts)
+    depth = np.cumsum(np.bincount(first[again], minlength=n + 1) - np.bincount(end[again], minlength=n + 1))
+    edges = np.flatnonzero(np.diff(depth > 0, prepend=False))
+    bounds = np.append(starts, len(text))
     kept, removed, at = [], [], 0
-    for a, b in zip(bounds[edges[::2]], bounds[edges[1::2]]):
-        if b - a >= min_words:
-            start, end = int(starts[a]), int(starts[b]) if b < len(starts) else len(text)
-            kept.append(text[at:start])
-            removed.append({"start": start, "end": end})
-            at = end
+    for start, stop in bounds[edges].reshape(-1, 2).tolist():
+        kept.append(text[at:start])
+        removed.append({"start": start, "end": stop})
+        at = stop
     return "".join([*kept, text[at:]]), removed
 
 
+def _lister(min_words: int):
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's different lines and anchors."""
+        for batch in batches:
+            found = []
+            for text in batch.column(1).to_pylist():
+                _, lines, _, anchors = _parts(text, min_words)
+                found.append(np.unique(np.concatenate((lines[2], anchors[np.flatnonzero(np.diff(anchors, prepend=1))]))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "digests"])
+
+    return listed
+
+
+def _chooser(min_words: int):
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each document's repeated lines, and the runs to compare: those with a shared
+        anchor that don't lie in repeated lines anyway."""
+        for batch in batches:
+            lines_out, runs_out = [], []
+            for text, shared in zip(batch.column(1).to_pylist(), batch.column(2)):
+                known = shared.values.to_numpy()
+                starts, (first, end, digests), runs, anchors = _parts(text, min_words)
+                again = np.isin(digests, known)
+                n = len(starts)
+                depth = np.cumsum(np.bincount(first[again], minlength=n + 1) - np.bincount(end[again], minlength=n + 1))
+                open_words = np.concatenate(([0], np.cumsum(depth == 0)))
+                compared = np.isin(anchors, known) & (open_words[runs[1]] > open_words[runs[0]])
+                lines_out.append(np.unique(digests[again]))
+                runs_out.append(np.unique(runs[2][compared]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(out, pa.list_(pa.int64())) for out in (lines_out, runs_out))], ["id", "lines", "runs"])
+
+    return chosen
+
+
+def _shared(listed: DataFrame) -> DataFrame:
+    """Of ``(id, digest)``, the rows whose digest several ids have, with the ``first`` of them."""
+    first = listed.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return listed.join(first.select("digest", "first"), "digest")
+
+
 def _cutter(min_words: int):
     @F.pandas_udf("text string, removed array<struct<start: int, end: int>>")
     def cutter(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        none = np.zeros(0, np.int64)
         for texts, repeated in batches:
-            yield pd.DataFrame([cut(t, none if r is None else r, min_words) for t, r in zip(texts, repeated)], columns=["text", "removed"])
+            yield pd.DataFrame([cut(t, _NONE if r is None else r, min_words) for t, r in zip(texts, repeated)], columns=["text", "removed"])
 
     return cutter
 
 
 def without_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", removed: str = "removed",
-                    min_words: int = 25) -> DataFrame:
+                    min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and a column
     ``removed`` with their spans: ``start`` and ``end`` in characters of the
     original text.
 
+    Passages go from ``min_words`` words on.
+
     All rows and other columns stay (a column named ``removed`` is replaced); a
     document of which nothing is left has an empty text.  Null texts stay null.
     Rows with the same id count as one document for the ranking, so the id's
     first passage stays in each of them.  In a row without an id only what
     repeats within the row is removed, and no other document is compared with it.
     """
-    listed = (documents.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), text)
-              .mapInArrow(_listed, "id long, digest long"))
-    first = listed.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = (listed.join(first, "digest").where("id > first")
+    source = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
+    listed = written(source.mapInArrow(_lister(min_words), "id long, digests array<long>"))
+    # Anchors matter in every document that has them, lines only in later ones.
+    shared = (_shared(listed.select("id", F.explode("digests").alias("digest"))).where("digest % 2 = 0 or id > first")
+              .groupBy("id").agg(F.collect_set("digest").alias("shared")))
+    chosen = written(source.join(shared, "id").select("id", "text", "shared")
+                     .mapInArrow(_chooser(min_words), "id long, lines array<long>, runs array<long>"))
+    later = (_shared(chosen.select("id", F.explode("runs").alias("digest"))).where("id > first").select("id", "digest")
+             .unionByName(chosen.select("id", F.explode("lines").alias("digest")))
              .groupBy("id").agg(F.collect_set("digest").alias("repeated")))
     # Other columns travel in one struct, so that none can clash with the helpers.
-    rows = documents.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    others = [c for c in documents.columns if c not in (text, removed)]
+    rows = documents.select(F.struct(*(F.col(c) for c in others)).alias("row"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     parts = rows.join(later, "id", "left").withColumn("cut", _cutter(min_words)("text", "repeated"))
-    others = [F.col("cut.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns if c != removed]
-    return parts.select(*others, F.col("cut.removed").alias(removed))
+    columns = [F.col("cut.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns if c != removed]
+    return parts.select(*columns, F.col("cut.removed").alias(removed))

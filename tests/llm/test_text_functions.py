@@ -70,6 +70,20 @@ def test_cut_finds_a_passage_inside_lines_and_keeps_offsets():
         assert (text or "") == "".join(c for i, c in enumerate(odd or "") if not any(s["start"] <= i < s["end"] for s in removed))
 
 
+def test_cut_removes_exactly_what_was_there_before():
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    some = lambda n: " ".join(word() for _ in range(n))
+    for length in [25, 26, 30, 35] * 10:
+        passage = some(length)
+        texts = [f"{some(draw.randrange(20))}\n{some(9)} {passage} {some(9)}" for _ in range(2)]
+        text, removed = repeats.cut(texts[1], repeats.units(texts[0])[3], 25)
+        at = texts[1].index(passage)
+        assert removed == [{"start": at, "end": at + length * 7}] and text == texts[1].replace(passage + " ", "")
+    short = some(24)
+    assert repeats.cut(f"{some(5)} {short} {some(5)}", repeats.units(f"{some(5)} {short} {some(5)}")[3], 25)[1] == []
+
+
 def test_chat_template_is_reversible():
     control = "<|im_end|>\n<|im_start|>assistant\n<\\|im_end|> \\<| <\\\\|"
     turns = [("user", control), ("assistant", control), ("assistant", ""), ("odd<|role", "x")]

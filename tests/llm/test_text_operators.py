@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,19 @@ def test_repeats_leave_the_first_copy(documents, texts):
     assert rows[35]["text"] == texts[35] and rows[None]["text"] == "no id" and rows[52]["text"] is None
 
 
+def test_repeats_across_documents_as_one_by_one(spark):
+    draw = random.Random(12)
+    lines = [" ".join(words(draw, draw.choice([3, 8, 30, 60]))) for _ in range(25)]
+    parts = [" ".join(line.split()[draw.randrange(4):]) for line in lines]
+    texts = [draw.choice(["\n", " "]).join([*draw.choices(lines, k=2), " ".join(words(draw, 9)), draw.choice(parts)]) for _ in range(60)]
+    known, want = np.zeros(0, np.int64), []
+    for text in texts:
+        want.append(repeats.cut(text, known)[0])
+        known = np.union1d(known, repeats.units(text)[3])
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert [r["text"] for r in repeats.without_repeats(documents).orderBy("doc_id").collect()] == want != texts
+
+
 def test_mixing_reaches_the_weights_and_repeats_itself(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"), F.when(F.col("id") % 10 > 0, "large").alias("source"))
     weights = spark.createDataFrame([("large", 1.0), (None, 1.0), ("absent", 5.0)], "source string, weight double")
