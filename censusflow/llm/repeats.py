@@ -1,7 +1,9 @@
 """Removing passages that repeat within or across documents.
 
-Every run of words that came before goes, also inside a line or across lines, if
-it is long enough to be a passage and not a common phrase.  Texts are compared word by word, without
+Two kinds of repeats count.  A whole line or paragraph that came before goes
+unless it is only a short phrase.  Anywhere else, also inside a line or across
+lines, every run of words that came before goes if it is long enough to be a
+passage and not a common phrase.  Texts are compared word by word, without
 regard to letter case of A to Z and white space.  The earliest occurrence
 stays, by document id and then by position.
 
@@ -25,6 +27,7 @@ from .lineage import written
 from .words import split_words, word_numbers
 
 MIN_WORDS = 25
+MIN_LINE_WORDS = 5
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 2**64)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -45,7 +48,16 @@ def _digester(numbers: np.ndarray):
     return digests
 
 
-def _parts(text: str | None, min_words: int):
+def _lines(text: str, starts: np.ndarray, codes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of each line, and of each paragraph, with at least ``least`` words."""
+    breaks = np.diff(np.searchsorted(np.flatnonzero(codes == 10), starts), prepend=-2)
+    opens = [np.flatnonzero(breaks >= feeds) for feeds in (1, 2)]
+    first, end = np.concatenate(opens), np.concatenate([np.append(o[1:], len(starts)) for o in opens])
+    long = end - first >= least
+    return first[long], end[long]
+
+
+def _parts(text: str | None, min_words: int, min_line_words: int):
     """Of a text: the start of each word in characters; first word, end and digest of
     its lines and paragraphs, whose digests are odd; the same of its runs of
     ``min_words`` words; and the anchor of each run."""
@@ -57,7 +69,8 @@ def _parts(text: str | None, min_words: int):
     inside = np.concatenate(([False], (codes != 32) & ((codes < 9) | (codes > 13))))
     starts = np.flatnonzero(inside[1:] & ~inside[:-1])
     digests = _digester(numbers)
-    lines = (_NONE,) * 3
+    first, end = _lines(text, starts, codes, min_line_words)
+    lines = first, end, digests(first, end) | 1
     if n < min_words:
         return starts, lines, (_NONE,) * 3, _NONE
     # An anchor is the smallest digest among a run's stretches of a third of its length.
@@ -72,17 +85,22 @@ def _parts(text: str | None, min_words: int):
     return starts, lines, (at, at + min_words, digests(at, at + min_words)), anchors
 
 
-def units(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def units(text: str | None, min_words: int = MIN_WORDS, min_line_words: int = MIN_LINE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of a text's words: start in characters; of all that is compared in it: first word, end and digest."""
-    starts, lines, runs, _ = _parts(text, min_words)
+    starts, lines, runs, _ = _parts(text, min_words, min_line_words)
     return starts, *(np.concatenate(both) for both in zip(lines, runs))
 
 
-def cut(text: str | None, repeated: np.ndarray, min_words: int = MIN_WORDS) -> tuple[str | None, list[dict]]:
+def _covered(first: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+    """Whether each of ``n`` words, and the end after them, lies in one of the runs."""
+    return np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(end, minlength=n + 1)) > 0
+
+
+def cut(text: str | None, repeated: np.ndarray, min_words: int = MIN_WORDS, min_line_words: int = MIN_LINE_WORDS) -> tuple[str | None, list[dict]]:
     """The text without its repeated passages, and where they were.  A passage is
     repeated if its digest is in ``repeated`` or if it came earlier in the text
     without overlapping."""
-    starts, first, end, digests = units(text, min_words)
+    starts, first, end, digests = units(text, min_words, min_line_words)
     if not len(digests):
         return text, []
     _, earliest, same = np.unique(digests, return_index=True, return_inverse=True)
@@ -91,9 +109,7 @@ def cut(text: str | None, repeated: np.ndarray, min_words: int = MIN_WORDS) -> t
         again |= np.isin(digests, repeated)
     if not again.any():
         return text, []
-    n = len(starts)
-    depth = np.cumsum(np.bincount(first[again], minlength=n + 1) - np.bincount(end[again], minlength=n + 1))
-    edges = np.flatnonzero(np.diff(depth > 0, prepend=False))
+    edges = np.flatnonzero(np.diff(_covered(first[again], end[again], len(starts)), prepend=False))
     bounds = np.append(starts, len(text))
     kept, removed, at = [], [], 0
     for start, stop in bounds[edges].reshape(-1, 2).tolist():
@@ -103,62 +119,64 @@ def cut(text: str | None, repeated: np.ndarray, min_words: int = MIN_WORDS) -> t
     return "".join([*kept, text[at:]]), removed
 
 
-def _lister(min_words: int):
+def _lister(min_words: int, min_line_words: int):
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's different lines and anchors."""
         for batch in batches:
             found = []
             for text in batch.column(1).to_pylist():
-                _, lines, _, anchors = _parts(text, min_words)
+                _, lines, _, anchors = _parts(text, min_words, min_line_words)
                 found.append(np.unique(np.concatenate((lines[2], anchors[np.flatnonzero(np.diff(anchors, prepend=1))]))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "digests"])
 
     return listed
 
 
-def _chooser(min_words: int):
+def _chooser(min_words: int, min_line_words: int):
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's repeated lines, and the runs to compare: those with a shared
-        anchor that don't lie in repeated lines anyway."""
+        """Each document's runs to compare: those with a shared anchor that don't lie in
+        repeated lines anyway."""
         for batch in batches:
-            lines_out, runs_out = [], []
-            for text, shared in zip(batch.column(1).to_pylist(), batch.column(2)):
+            ids, found = [], []
+            for one, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if one is None or not shared.is_valid:
+                    continue
                 known = shared.values.to_numpy()
-                starts, (first, end, digests), runs, anchors = _parts(text, min_words)
+                starts, (first, end, digests), runs, anchors = _parts(text.as_py(), min_words, min_line_words)
                 again = np.isin(digests, known)
-                n = len(starts)
-                depth = np.cumsum(np.bincount(first[again], minlength=n + 1) - np.bincount(end[again], minlength=n + 1))
-                open_words = np.concatenate(([0], np.cumsum(depth == 0)))
-                compared = np.isin(anchors, known) & (open_words[runs[1]] > open_words[runs[0]])
-                lines_out.append(np.unique(digests[again]))
-                runs_out.append(np.unique(runs[2][compared]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(out, pa.list_(pa.int64())) for out in (lines_out, runs_out))], ["id", "lines", "runs"])
+                new = np.concatenate(([0], np.cumsum(~_covered(first[again], end[again], len(starts)))))
+                ids.append(one)
+                found.append(np.unique(runs[2][np.isin(anchors, known) & (new[runs[1]] > new[runs[0]])]))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["id", "digests"])
 
     return chosen
 
 
 def _shared(listed: DataFrame) -> DataFrame:
-    """Of ``(id, digest)``, the rows whose digest several ids have, with the ``first`` of them."""
+    """``(id, digest, first)`` of the digests that several ids have; ``first`` is the smallest of these."""
+    listed = listed.select("id", F.explode("digests").alias("digest"))
     first = listed.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     return listed.join(first.select("digest", "first"), "digest")
 
 
-def _cutter(min_words: int):
+def _cutter(min_words: int, min_line_words: int):
     @F.pandas_udf("text string, removed array<struct<start: int, end: int>>")
-    def cutter(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, repeated in batches:
-            yield pd.DataFrame([cut(t, _NONE if r is None else r, min_words) for t, r in zip(texts, repeated)], columns=["text", "removed"])
+    def cutter(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, *repeated in batches:
+            known = (np.concatenate([_NONE, *(r for r in both if r is not None)]) for both in zip(*repeated))
+            yield pd.DataFrame([cut(t, r, min_words, min_line_words) for t, r in zip(texts, known)], columns=["text", "removed"])
 
     return cutter
 
 
 def without_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", removed: str = "removed",
-                    min_words: int = MIN_WORDS) -> DataFrame:
+                    min_words: int = MIN_WORDS, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """``documents`` with repeated passages cut from ``text``, and a column
     ``removed`` with their spans: ``start`` and ``end`` in characters of the
     original text.
 
-    Passages go from ``min_words`` words on.
+    Whole lines and paragraphs go from ``min_line_words`` words on, other
+    passages from ``min_words`` words on.
 
     All rows and other columns stay (a column named ``removed`` is replaced); a
     document of which nothing is left has an empty text.  Null texts stay null.
@@ -167,18 +185,18 @@ def without_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     repeats within the row is removed, and no other document is compared with it.
     """
     source = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
-    listed = written(source.mapInArrow(_lister(min_words), "id long, digests array<long>"))
+    listed = written(source.mapInArrow(_lister(min_words, min_line_words), "id long, digests array<long>"))
     # Anchors matter in every document that has them, lines only in later ones.
-    shared = (_shared(listed.select("id", F.explode("digests").alias("digest"))).where("digest % 2 = 0 or id > first")
+    shared = (_shared(listed).where("digest % 2 = 0 or id > first")
               .groupBy("id").agg(F.collect_set("digest").alias("shared")))
-    chosen = written(source.join(shared, "id").select("id", "text", "shared")
-                     .mapInArrow(_chooser(min_words), "id long, lines array<long>, runs array<long>"))
-    later = (_shared(chosen.select("id", F.explode("runs").alias("digest"))).where("id > first").select("id", "digest")
-             .unionByName(chosen.select("id", F.explode("lines").alias("digest")))
-             .groupBy("id").agg(F.collect_set("digest").alias("repeated")))
     # Other columns travel in one struct, so that none can clash with the helpers.
     others = [c for c in documents.columns if c not in (text, removed)]
     rows = documents.select(F.struct(*(F.col(c) for c in others)).alias("row"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    parts = rows.join(later, "id", "left").withColumn("cut", _cutter(min_words)("text", "repeated"))
+    marked = rows.join(shared, "id", "left")
+    # The runs are chosen from the same columns that the last step reads, so that
+    # Spark deals the texts out once for both.
+    chosen = marked.select("id", "text", "shared", "row").mapInArrow(_chooser(min_words, min_line_words), "id long, digests array<long>")
+    later = _shared(chosen).where("id > first").groupBy("id").agg(F.collect_set("digest").alias("repeated"))
+    parts = marked.join(later, "id", "left").withColumn("cut", _cutter(min_words, min_line_words)("text", "shared", "repeated"))
     columns = [F.col("cut.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns if c != removed]
     return parts.select(*columns, F.col("cut.removed").alias(removed))

@@ -84,6 +84,11 @@ def test_cut_removes_exactly_what_was_there_before():
     assert repeats.cut(f"{some(5)} {short} {some(5)}", repeats.units(f"{some(5)} {short} {some(5)}")[3], 25)[1] == []
 
 
+def test_cut_removes_repeated_lines_and_paragraphs_but_no_short_phrases():
+    text = "Some rights are reserved here.\nYes.\n\nAcme Limited\n12 High Street\n\nfirst\n"
+    assert repeats.cut("New words.\n" + text + "Yes.\n" + text, np.zeros(0, np.int64), 25)[0] == "New words.\n" + text + "Yes.\nYes.\n\nfirst\n"
+
+
 def test_chat_template_is_reversible():
     control = "<|im_end|>\n<|im_start|>assistant\n<\\|im_end|> \\<| <\\\\|"
     turns = [("user", control), ("assistant", control), ("assistant", ""), ("odd<|role", "x")]
