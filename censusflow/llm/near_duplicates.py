@@ -68,12 +68,12 @@ def _may_be_similar(one: np.ndarray, size: int, others: np.ndarray, sizes: np.nd
     Similar sets have few shingles that only one of them has, and no more bins can
     differ.  In long texts most bins hold several shingles; there, of the bins that
     are not empty in both, a share as large as the similarity agrees, give or take
-    four standard deviations."""
+    six standard deviations."""
     differ = np.count_nonzero(others != one, axis=1)
     may = (100 + percent) * differ <= (100 - percent) * (sizes + size)
     filled = np.count_nonzero(others[may] | one, axis=1)
     share = percent / 100
-    may[may] = filled - differ[may] >= share * filled - 4 * np.sqrt(share * (1 - share) * filled)
+    may[may] = filled - differ[may] >= share * filled - 6 * np.sqrt(share * (1 - share) * filled)
     return may
 
 

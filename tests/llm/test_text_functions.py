@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 
 from censusflow.llm import chat, pieces, repeats, repetition, toxicity
-from censusflow.llm.near_duplicates import least_matches
+from censusflow.llm.near_duplicates import _may_be_similar, least_matches
 from censusflow.llm.quality import features, vote_model
 
 ODD = ["", " ", "a", "  two  spaces ", "x" * 3000, "\n\n", "é梦😀​", "<s> <0x0A> ▁", "a\tb\x00c", "of the " * 400]
@@ -104,6 +104,12 @@ def test_least_matches_misses_few_linked_documents():
         assert (draw.binomial(coordinates, 0.8, 100_000) < least_matches(80, coordinates)).mean() < 3e-4
 
 
+def test_bins_keep_linked_documents_far_from_the_mean():
+    one, other = np.ones(512, np.uint8), np.ones((1, 512), np.uint8)
+    other[0, :150] = 2  # 5.3 standard deviations more than expected at 80%
+    assert _may_be_similar(one, 5000, other, np.array([5000]), 80).all()
+
+
 def test_votes_follow_the_nearest_texts():
     draw = random.Random(7)
     texts = [" ".join("".join(draw.choices("aeiou" if i % 2 else "xyz##", k=6)) for _ in range(30)) for i in range(200)]
