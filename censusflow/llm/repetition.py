@@ -69,7 +69,7 @@ def measures(text: str | None, window: int = 8) -> tuple[int, int, int, int, int
 
 
 def with_repetition(documents: DataFrame, *, text: str = "text", window: int = 8, min_words: int = 20,
-                    max_repeated_percent: int = 30, max_longest: int = 200) -> DataFrame:
+                    max_repeated_percent: int = 30, max_longest: int = 50) -> DataFrame:
     """``documents`` with the measures of each whole text and two verdicts.
 
     ``base_failed``: fewer than ``min_words`` words, or more than

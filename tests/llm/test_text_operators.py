@@ -112,6 +112,14 @@ def test_best_branch_of_a_reply_tree(spark):
     assert texts == {1: ["a", "c", ""], 3: ["no parent"], 4: [str(i) for i in range(70)]}
 
 
+def test_a_long_block_pasted_twice_is_rejected(spark):
+    draw = random.Random(13)
+    block, rest = words(draw, 150), words(draw, 800)
+    texts = [(" ".join(block + rest + block),), (" ".join(block + rest),)]
+    found = repetition.with_repetition(spark.createDataFrame(texts, "text string")).select("base_failed", "kept").collect()
+    assert sorted(map(tuple, found)) == [(False, False), (False, True)]
+
+
 def test_scores_keep_rows_and_clashing_columns(documents):
     labelled = documents.select("text", (F.col("doc_id") % 2).alias("label"))
     for scored in (quality.with_quality(documents, quality.fit_votes(labelled)), toxicity.with_toxicity(documents, toxicity.fit_toxicity(labelled)),
