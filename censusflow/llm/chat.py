@@ -61,10 +61,13 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     message), ``role``, ``text`` and ``score``; a message's number is unique in
     its conversation.  Branches rank by mean score, then by the number of their
     last message; a null score counts as 0.  A parent that isn't there counts as
-    none.  Messages whose parents form a circle belong to no branch.
+    none.  Messages whose parents form a circle belong to no branch, and neither do
+    messages without a number.  Those with a null conversation form one conversation.
 
     Each round joins the table of steps to itself and doubles their length, so
     even a chain of thousands of replies takes a few joins."""
+    # In a struct, null equals null when joined.
+    messages = messages.where("message is not null").withColumn("conversation", F.struct(F.col("conversation").alias("key")))
     known = messages.select("conversation", F.col("message").alias("parent"))
     nodes = messages.select("conversation", "message", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     rooted = nodes.join(known.withColumn("there", F.lit(True)), ["conversation", "parent"], "left")
@@ -86,7 +89,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         ups = step.where("up is not null").select("conversation", "message", "up")
         paths = paths.unionByName(paths.join(ups, ["conversation", "message"]).select(
             "conversation", "leaf", "branch", F.col("up").alias("message"), (F.col("position") - 2**k).alias("position")))
-    return paths.join(messages.select("conversation", "message", "role", "text"), ["conversation", "message"]).drop("message")
+    return (paths.join(messages.select("conversation", "message", "role", "text"), ["conversation", "message"]).drop("message")
+            .withColumn("conversation", F.col("conversation.key")))
 
 
 def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:

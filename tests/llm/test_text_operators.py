@@ -112,6 +112,12 @@ def test_best_branch_of_a_reply_tree(spark):
     assert texts == {1: ["a", "c", ""], 3: ["no parent"], 4: [str(i) for i in range(70)]}
 
 
+def test_messages_without_a_conversation_form_one(spark):
+    rows = [(None, 1, None, "user", "a", 0.0), (None, 2, 1, "assistant", "b", 0.1), (5, 1, None, "user", "c", 0.0), (5, None, 1, "user", "no number", 9.0)]
+    found = chat.conversations(spark.createDataFrame(rows, "conversation long, message long, parent long, role string, text string, score double")).collect()
+    assert {r["conversation"]: [t for _, t in chat.read_back(r["formatted"])] for r in found} == {None: ["a", "b"], 5: ["c"]}
+
+
 def test_a_long_block_pasted_twice_is_rejected(spark):
     draw = random.Random(13)
     block, rest = words(draw, 150), words(draw, 800)
