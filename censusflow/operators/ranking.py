@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from censusflow.session import staging_dir
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order_col: str, k: int,
                     tie_breaker: Sequence[str] = ()) -> DataFrame:
@@ -43,3 +45,24 @@ def sorted_small(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     its tasks.
     """
     return df.repartition(1).sortWithinPartitions(*keys)
+
+
+def numbered_in_order(df: DataFrame, *order: Column, name: str = "place") -> DataFrame:
+    """``df`` with the place of each row, from 1 without gaps, in a global order.
+
+    Rows are sorted by ranges, one range to a task, and written under the
+    checkpoint folder with their place in the range; the rows of the ranges
+    before come on top.  So no task sees more than its range, and only one
+    number for each range is broadcast.  ``order`` should leave few ties: rows
+    equal in all of it share a range, in no fixed order.  A column that has the
+    name already is replaced.
+    """
+    path = staging_dir(df.sparkSession, "ordered")
+    ranges = df.drop(name).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")).write.parquet(path)
+    # The id's upper bits name the task, the lower 33 count its rows.
+    written = df.sparkSession.read.parquet(path).withColumn("range", F.shiftright("at", 33))
+    sizes = written.groupBy("range").agg(F.count("*").alias("n"))
+    before = sizes.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
+    within = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    return written.join(F.broadcast(before), "range").select("row.*", (F.col("before") + within + 1).alias(name))
