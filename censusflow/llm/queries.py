@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, sf_dir)`` and covers its whole table.  Folders
 hold ``documents`` (doc_id, text, lang, source, n_chars) and ``labels`` (doc_id,
-quality, toxic) as Parquet.
+quality, toxic) as Parquet, ``benchmark`` (item_id, text) too.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_duplicates, pieces, quality, repeats, repetition, shards, toxicity
+from . import fingerprint_groups, mixing, near_duplicates, pieces, quality, repeats, repetition, resampling, shards, toxicity
 
 PREDICTED_FROM = 0.3  # scores from here on predict label 1
 MIX_POWER = 0.7  # sources count by their size to this power
@@ -99,3 +99,15 @@ def tempered_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents mixed so that small sources weigh more than by their size."""
     documents = table(spark, sf_dir, "documents")
     return mixing.mixed(documents, mixing.tempered_weights(documents, MIX_POWER))
+
+
+def benchmark_like_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts by its words, and the tenth drawn by that."""
+    ranks = resampling.importance_ranks(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def close_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex digits, and its group of fingerprints two bits apart."""
+    groups = fingerprint_groups.fingerprint_groups(table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
