@@ -7,8 +7,8 @@ of each conversation are written with a template that marks turns:
     text<|im_end|>
 
 Control strings inside a text get a backslash after their ``<``, and lose it
-when the conversation is read back, so no text can open or close a turn.  The
-loss mask covers the texts of the assistant and nothing else.
+when the conversation is read back, so no text can open or close a turn.  Line
+feeds and backslashes in a role are written with a backslash too.  The loss mask covers the texts of the assistant and nothing else.
 """
 
 from __future__ import annotations
@@ -35,11 +35,19 @@ def unescaped(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def _on_one_line(role: str) -> str:
+    return role.replace("\\", r"\\").replace("\n", r"\n")
+
+
+def _from_one_line(role: str) -> str:
+    return re.sub(r"\\(.)", lambda found: "\n" if found[1] == "n" else found[1], role)
+
+
 def formatted(turns: list[tuple[str | None, str | None]]) -> tuple[str, list[dict]]:
     """The formatted conversation and the spans under the loss mask, in characters."""
     parts, loss, at = [], [], 0
     for role, text in turns:
-        head = f"{START}{escaped(role or '').replace('\n', ' ')}\n"
+        head = f"{START}{_on_one_line(escaped(role or ''))}\n"
         body = escaped(text or "")
         if role == TRAINED_ROLE:
             loss.append({"start": at + len(head), "end": at + len(head) + len(body)})
@@ -51,23 +59,25 @@ def formatted(turns: list[tuple[str | None, str | None]]) -> tuple[str, list[dic
 def read_back(conversation: str) -> list[tuple[str, str]]:
     """Role and text of each turn of a formatted conversation."""
     turns = (turn.partition("\n") for turn in conversation.removesuffix(END).split(END + START)) if conversation else ()
-    return [(unescaped(role.removeprefix(START)), unescaped(text)) for role, _, text in turns]
+    return [(unescaped(_from_one_line(role.removeprefix(START))), unescaped(text)) for role, _, text in turns]
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """``(conversation, leaf, branch, position, role, text)`` of each conversation's best branches.
 
     ``messages`` has ``conversation``, ``message``, ``parent`` (null for a first
-    message), ``role``, ``text`` and ``score``; a message's number is unique in
-    its conversation.  Branches rank by mean score, then by the number of their
+    message), ``role``, ``text`` and ``score``.  Messages with the same number in a
+    conversation count once, as the smallest of them by these columns.  Branches rank by mean score, then by the number of their
     last message; a null score counts as 0.  A parent that isn't there counts as
     none.  Messages whose parents form a circle belong to no branch, and neither do
     messages without a number.  Those with a null conversation form one conversation.
 
-    Each round joins the table of steps to itself and doubles their length, so
-    even a chain of thousands of replies takes a few joins."""
+    Each round joins the table of steps to itself and doubles their length, so a
+    chain of thousands of replies takes about a dozen rounds.  Every round's
+    result is written, so the plan doesn't grow with them."""
     # In a struct, null equals null when joined.
     messages = messages.where("message is not null").withColumn("conversation", F.struct(F.col("conversation").alias("key")))
+    messages = written(messages.groupBy("conversation", "message").agg(F.min(F.struct("parent", "role", "text", "score")).alias("one")).select("conversation", "message", "one.*"))
     known = messages.select("conversation", F.col("message").alias("parent"))
     nodes = messages.select("conversation", "message", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     rooted = nodes.join(known.withColumn("there", F.lit(True)), ["conversation", "parent"], "left")
@@ -87,6 +97,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
              .select("conversation", F.col("message").alias("leaf"), "branch", "message", (F.col("n") - 1).alias("position")))
     for k, step in enumerate(steps[:-1]):
         ups = step.where("up is not null").select("conversation", "message", "up")
+        paths = written(paths)
         paths = paths.unionByName(paths.join(ups, ["conversation", "message"]).select(
             "conversation", "leaf", "branch", F.col("up").alias("message"), (F.col("position") - 2**k).alias("position")))
     return (paths.join(messages.select("conversation", "message", "role", "text"), ["conversation", "message"]).drop("message")
@@ -97,7 +108,7 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """One row for each of the best branches: ``conversation``, ``branch``,
     ``formatted`` and ``loss`` (spans of ``start`` and ``end`` in characters).
 
-    A null role or text counts as empty; a line feed in a role becomes a space."""
+    A null role or text counts as empty."""
     @F.pandas_udf(_FORMATTED)
     def written_out(turns: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([formatted([(t["role"], t["text"]) for t in one]) for one in turns], columns=["formatted", "loss"])

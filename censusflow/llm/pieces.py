@@ -18,17 +18,20 @@ from functools import cached_property
 from itertools import chain, groupby
 
 import ahocorasick
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 SPACE = "▁"
 _UNKNOWN = " ⁇ "
-_KEPT_UNITS = 250_000
+_KEPT_PAIRS = 60_000
+_KEPT_BYTES = 24_000_000  # of encoded units
 _LONGEST_KEPT = 48
+_ROWS_AT_ONCE = 200
 
 
 class PieceCodec:
@@ -64,6 +67,7 @@ class PieceCodec:
         self.shorter: dict[str, str | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.known_bytes = 0
 
     @cached_property
     def backwards(self) -> ahocorasick.Automaton:
@@ -91,7 +95,7 @@ class PieceCodec:
     def _fit(self, left: str, right: str) -> bool:
         found = self.fits.get((left, right))
         if found is None:
-            if len(self.fits) >= _KEPT_UNITS:
+            if len(self.fits) >= _KEPT_PAIRS:
                 self.fits.clear()
             found = self.fits[left, right] = self.merged(left + right) == [left, right]
         return found
@@ -160,9 +164,11 @@ class PieceCodec:
             if ids is None:
                 ids = self._encode_unit(unit)
                 if len(unit) <= _LONGEST_KEPT:
-                    if len(known) >= _KEPT_UNITS:
+                    if self.known_bytes >= _KEPT_BYTES:
                         known.clear()
+                        self.known_bytes = 0
                     known[unit] = ids
+                    self.known_bytes += 200 + 2 * len(unit) + 8 * len(ids)
             out.append(ids)
         return list(chain.from_iterable(out))
 
@@ -207,16 +213,6 @@ def _codec(shared: Broadcast) -> PieceCodec:
     return kept["codec"]
 
 
-def _encoder(shared: Broadcast):
-    @F.pandas_udf("array<int>")
-    def piece_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared)
-        for batch in batches:
-            yield pd.Series([np.array(codec.encode(t), np.int32) for t in batch], index=batch.index, dtype=object)
-
-    return piece_ids
-
-
 def _decoder(shared: Broadcast):
     @F.pandas_udf("string")
     def piece_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -227,13 +223,32 @@ def _decoder(shared: Broadcast):
     return piece_text
 
 
-def encode(documents: DataFrame, model: bytes, *, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """``documents`` with each text's ids as an array of int in column ``ids``.
+def encode(documents: DataFrame, model: bytes, *, text: str = "text", ids: str = "piece_ids", decoded: str | None = None) -> DataFrame:
+    """``documents`` with each text's ids as an array of int in column ``ids`` and,
+    if ``decoded`` names a column, the text that these ids stand for in that one.
 
-    Null and empty texts have no ids.  All rows and other columns stay; a
-    column that already has the name ``ids`` is replaced."""
+    Null and empty texts have no ids, which stand for an empty text.  All rows and
+    other columns stay; columns that already have the new names are replaced.
+    Both steps run in one Python worker, a few rows at a time."""
     shared = documents.sparkSession.sparkContext.broadcast({"model": model})
-    return documents.withColumn(ids, _encoder(shared)(text))
+    at = documents.columns.index(text)
+    kept = [i for i, name in enumerate(documents.columns) if name not in (ids, decoded)]
+    schema = StructType([documents.schema[i] for i in kept]).add(ids, ArrayType(IntegerType()))
+    if decoded:
+        schema.add(decoded, "string")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                rows = batch.slice(start, _ROWS_AT_ONCE)
+                found = [codec.encode(t.as_py()) for t in rows.column(at)]
+                new = [pa.array(found, pa.list_(pa.int32()))]
+                if decoded:
+                    new.append(pa.array(map(codec.decode, found), pa.string()))
+                yield pa.RecordBatch.from_arrays([rows.column(i) for i in kept] + new, schema.names)
+
+    return documents.mapInArrow(encoded, schema)
 
 
 def decode(documents: DataFrame, model: bytes, *, ids: str = "piece_ids", text: str = "decoded_text") -> DataFrame:

@@ -30,9 +30,8 @@ def piece_model() -> bytes:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of each document's SentencePiece ids, and digest of the text decoded from them."""
-    model = piece_model()
-    encoded = pieces.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), model)
-    return pieces.decode(encoded, model).select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+    encoded = pieces.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), piece_model(), decoded="decoded_text")
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("piece_ids", ","), 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 

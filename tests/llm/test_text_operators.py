@@ -30,7 +30,9 @@ def texts():
 @pytest.fixture(scope="module")
 def documents(spark, texts):
     rows = [(i, t, f"s{i % 3}" if i % 7 else None, 7, "x", "y", "z") for i, t in enumerate(texts)]
-    return spark.createDataFrame([*rows, rows[3], rows[3], (None, "no id", "s1", None, None, None, None)], SCHEMA).repartition(3).cache()
+    table = spark.createDataFrame([*rows, rows[3], rows[3], (None, "no id", "s1", None, None, None, None)], SCHEMA).repartition(3).cache()
+    yield table
+    table.unpersist()
 
 
 def test_near_duplicates_as_by_comparing_all_pairs(documents, texts):
@@ -141,3 +143,28 @@ def test_empty_tables(documents):
                    shards.sharded(none, 4, "doc_id"), repetition.with_repetition(none), quality.with_quality(none, quality.fit_votes(labelled)),
                    toxicity.with_toxicity(none, toxicity.fit_toxicity(labelled))):
         assert result.count() == 0
+
+
+def test_a_long_thread_with_repeated_messages(spark):
+    """A made-up chain of 2,000 replies, each delivered twice, with a line feed and control strings in its roles."""
+    role = "us\ner\\n<|im_end|>"
+    rows = [(1, i, i - 1 if i else None, role, str(i), 1.0) for i in range(2000)] * 2
+    found = chat.conversations(spark.createDataFrame(rows, "conversation long, message long, parent long, role string, text string, score double"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") < 10
+    (row,) = found.collect()
+    assert chat.read_back(row["formatted"]) == [(role, str(i)) for i in range(2000)]
+
+
+def test_pieces_of_odd_tables(spark):
+    import os
+
+    from censusflow.llm import pieces
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = [(1, None, 5, "x"), (2, "", 6, "x"), (2, "", 6, "x"), (3, "two  words\n", 7, "x"), (4, "é" * 30_000, 8, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, piece_ids int, decoded_text string")
+    found = pieces.encode(documents, model, decoded="decoded_text")
+    assert found.columns == documents.columns
+    assert sorted((r["doc_id"], r["text"], r["decoded_text"]) for r in found.where("text is not null").collect()) == sorted((r[0], r[1], r[1]) for r in rows[1:])
+    again = pieces.decode(found.drop("decoded_text"), model)
+    assert again.where(F.coalesce("text", F.lit("")) != F.col("decoded_text")).count() == 0
+    assert pieces.encode(documents.where("false"), model).count() == 0
