@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
-    model = queries.piece_model()
-    encoded = pieces.decode(pieces.encode(docs, model), model)
+    encoded = pieces.encode(docs, queries.piece_model(), decoded="decoded_text")
     same = F.col("decoded_text") == F.coalesce(F.translate("text", "▁", " "), F.lit(""))
     return encoded.select("doc_id", "source", "piece_ids", F.size("piece_ids").alias("n_tokens"), same.alias("decodes"))
 
