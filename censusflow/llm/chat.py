@@ -81,22 +81,24 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     known = messages.select("conversation", F.col("message").alias("parent"))
     nodes = messages.select("conversation", "message", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     rooted = nodes.join(known.withColumn("there", F.lit(True)), ["conversation", "parent"], "left")
-    steps = [written(rooted.select("conversation", "message", F.when(F.col("there"), F.col("parent")).alias("up"), F.lit(1).alias("n"), F.col("score").alias("total")))]
-    longest = steps[0].count()
-    while 2 ** (len(steps) - 1) <= longest and not steps[-1].where("up is not null").isEmpty():
-        step = steps[-1]
-        above = step.select("conversation", F.col("message").alias("up"), F.col("up").alias("next"), F.col("n").alias("more"), F.col("total").alias("further"))
-        steps.append(written(step.join(above, ["conversation", "up"], "left").select(
-            "conversation", "message", F.col("next").alias("up"), (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"),
-            (F.col("total") + F.coalesce("further", F.lit(0.0))).alias("total"))))
-
-    replied = steps[0].where("up is not null").select("conversation", F.col("up").alias("message")).distinct()
-    leaves = steps[-1].where("up is null").join(replied, ["conversation", "message"], "left_anti")
+    first = written(rooted.select("conversation", "message", F.when(F.col("there"), F.col("parent")).alias("up"), F.lit(1).alias("n"), F.col("score").alias("total")))
+    longest = first.count()
+    # Steps that have reached a first message are done; only the others go on.
+    done, steps = first.where("up is null"), [first.where("up is not null")]
+    while 2 ** (len(steps) - 1) <= longest and not steps[-1].isEmpty():
+        above = done.unionByName(steps[-1]).select("conversation", F.col("message").alias("up"), F.col("up").alias("next"), F.col("n").alias("more"), F.col("total").alias("further"))
+        further = written(steps[-1].join(above, ["conversation", "up"]).select(
+            "conversation", "message", F.col("next").alias("up"), (F.col("n") + F.col("more")).alias("n"), (F.col("total") + F.col("further")).alias("total")))
+        done = done.unionByName(further.where("up is null"))
+        steps.append(further.where("up is not null"))
+
+    replied = first.where("up is not null").select("conversation", F.col("up").alias("message")).distinct()
+    leaves = done.join(replied, ["conversation", "message"], "left_anti")
     order = Window.partitionBy("conversation").orderBy((F.col("total") / F.col("n")).desc(), "message")
     paths = (leaves.withColumn("branch", F.row_number().over(order)).where(F.col("branch") <= branches)
              .select("conversation", F.col("message").alias("leaf"), "branch", "message", (F.col("n") - 1).alias("position")))
     for k, step in enumerate(steps[:-1]):
-        ups = step.where("up is not null").select("conversation", "message", "up")
+        ups = step.select("conversation", "message", "up")
         paths = written(paths)
         paths = paths.unionByName(paths.join(ups, ["conversation", "message"]).select(
             "conversation", "leaf", "branch", F.col("up").alias("message"), (F.col("position") - 2**k).alias("position")))
