@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from censusflow.functions import growth_ratio, truncate
@@ -29,18 +29,16 @@ def series_baseline(obs: DataFrame, series: Sequence[str] = SEX_SERIES) -> DataF
     record of the first year and the current value the latest-published
     record of the row's year.
 
-    Both are aggregates combined map-side (per series, and per series and
-    year), joined back to the rows with NULL-safe keys; no window gathers a
-    series into one task.  Rows without a readable value are left out.
-    Columns: series, year, from_value, to_value.
+    Rows are summed up once per series and year, with a map-side combine; a
+    window finds each series' first year among these few, and one join with
+    NULL-safe keys takes both values back to the rows.  Rows without a readable
+    value are left out.  Columns: series, year, from_value, to_value.
     """
-    obs = obs.where(F.col("value").isNotNull())
-    rec = F.struct("source_year", "value")
-    first = obs.groupBy(*series).agg(F.min(F.struct("year", rec.alias("r")))["r"]["value"].alias("from_value"))
-    last = obs.groupBy(*series, "year").agg(F.max(rec)["value"].alias("to_value"))
-    rows = obs.select(*series, "year")
-    with_first = join_back(rows, first, series)
-    return join_back(with_first, last, [*series, "year"])
+    rows = obs.where(F.col("value").isNotNull())
+    years = Window.partitionBy(*series).orderBy("year")  # one row a year
+    summary = series_years(rows, series).select(
+        *series, "year", F.first("first_rec").over(years)["value"].alias("from_value"), F.col("last_rec")["value"].alias("to_value"))
+    return join_back(rows.select(*series, "year"), summary, [*series, "year"])
 
 
 def growth_totals(obs: DataFrame, series: Sequence[str] = SEX_SERIES,

@@ -47,22 +47,40 @@ def sorted_small(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(*keys)
 
 
+def _in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted by ranges, one range to a task, and written under the checkpoint
+    folder: ``row``, its ``range`` and its place ``at`` in the whole order, with gaps."""
+    path = staging_dir(df.sparkSession, "ordered")
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")).write.parquet(path)
+    # The id's upper bits name the task, the lower 33 count its rows.
+    return df.sparkSession.read.parquet(path).withColumn("range", F.shiftright("at", 33))
+
+
+def _with_ranges_before(ranges: DataFrame, size: Column) -> DataFrame:
+    """Adds ``before``, the summed size of all earlier ranges; one number for each range is broadcast."""
+    sizes = ranges.groupBy("range").agg(size.alias("n"))
+    before = sizes.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
+    return ranges.join(F.broadcast(before), "range")
+
+
 def numbered_in_order(df: DataFrame, *order: Column, name: str = "place") -> DataFrame:
     """``df`` with the place of each row, from 1 without gaps, in a global order.
 
-    Rows are sorted by ranges, one range to a task, and written under the
-    checkpoint folder with their place in the range; the rows of the ranges
-    before come on top.  So no task sees more than its range, and only one
-    number for each range is broadcast.  ``order`` should leave few ties: rows
+    No task sees more than a range of rows.  ``order`` should leave few ties: rows
     equal in all of it share a range, in no fixed order.  A column that has the
     name already is replaced.
     """
-    path = staging_dir(df.sparkSession, "ordered")
-    ranges = df.drop(name).repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")).write.parquet(path)
-    # The id's upper bits name the task, the lower 33 count its rows.
-    written = df.sparkSession.read.parquet(path).withColumn("range", F.shiftright("at", 33))
-    sizes = written.groupBy("range").agg(F.count("*").alias("n"))
-    before = sizes.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"))
     within = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
-    return written.join(F.broadcast(before), "range").select("row.*", (F.col("before") + within + 1).alias(name))
+    placed = _with_ranges_before(_in_ranges(df.drop(name), order), F.count("*"))
+    return placed.select("row.*", (F.col("before") + within + 1).alias(name))
+
+
+def summed_before(df: DataFrame, amount: str, *order: Column, name: str = "before") -> DataFrame:
+    """``df`` with the sum of ``amount`` over all rows before each one in a global order.
+
+    Ranges are as in ``numbered_in_order``; ``amount`` is a column without nulls."""
+    rows = _with_ranges_before(_in_ranges(df.drop(name), order), F.sum(f"row.{amount}"))
+    own = F.col("row")[amount]
+    running = F.sum(own).over(Window.partitionBy("range").orderBy("at")) - own
+    return rows.select("row.*", (F.col("before") + running).alias(name))

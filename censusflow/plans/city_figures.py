@@ -27,14 +27,19 @@ def _composed(name: Column) -> Column:
     return F.pandas_udf(compose, "string")(name)
 
 
+def merged_name(city: Column) -> Column:
+    """One name for all that differ only in case, surrounding spaces or Unicode form."""
+    return _composed(F.lower(F.trim(city)))
+
+
 def named_figures(obs: DataFrame) -> DataFrame:
     """The rows with a city name, a year and a value, the name in lower case,
     trimmed and composed."""
     readable = obs.where("year is not null and value is not null and trim(city) != ''")
-    return readable.withColumn("city", _composed(F.lower(F.trim("city"))))
+    return readable.withColumn("city", merged_name(F.col("city")))
 
 
-def _latest_published(only: Column | None = None) -> Column:
+def latest_published(only: Column | None = None) -> Column:
     """The value of the record with the latest source year, then the largest value."""
     record = F.struct("source_year", "value")
     return F.max(record if only is None else F.when(only, record))["value"]
@@ -48,7 +53,7 @@ def country_yearly_totals(totals_obs: DataFrame) -> DataFrame:
     Columns: country, city_type, area, year, inhabitants double, cities_read and
     cities_filled (how many figures are published and how many filled in).
     """
-    readings = named_figures(totals_obs).groupBy(*AREA_SERIES, "year").agg(_latest_published().cast("double").alias("value"))
+    readings = named_figures(totals_obs).groupBy(*AREA_SERIES, "year").agg(latest_published().cast("double").alias("value"))
     series = Window.partitionBy(*AREA_SERIES).orderBy("year")  # one row a year
     spans = readings.withColumns({"next_year": F.lead("year").over(series), "next_value": F.lead("value").over(series)})
     figures = spans.withColumn("at", F.explode(F.sequence("year", F.coalesce(F.col("next_year") - 1, "year"))))
@@ -68,7 +73,7 @@ def sex_sum_reconciliation(obs: DataFrame, is_total: Column, is_by_sex: Column)
     """
     male, female = (is_by_sex & (F.col("sex") == label) for label in (MALE, FEMALE))
     counts = named_figures(obs.where(is_total | male | female)).groupBy(*AREA_SERIES, "year").agg(
-        _latest_published(is_total).alias("total"), _latest_published(male).alias("male"), _latest_published(female).alias("female"))
+        latest_published(is_total).alias("total"), latest_published(male).alias("male"), latest_published(female).alias("female"))
     return counts.withColumn("difference", (F.col("male") + F.col("female") - F.col("total")).cast("decimal(22,4)"))
 
 

@@ -11,21 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow import operators as ops
-from censusflow.plans import city_figures, footnotes, reports
+from censusflow.plans import city_figures, footnotes, published_figures, release_reports, reports
 from censusflow.plans.dispatch import resolve_requests
 from censusflow.plans.ingest import ingest_lines, read_ingested
 from censusflow.plans.requested_growth import requested_growth
 from censusflow.plans.validation import validate_census_files
 from censusflow.schema import DEFAULT_PERIOD_END, DEFAULT_PERIOD_START, FEMALE, MALE
-from censusflow.session import staging_dir
-from censusflow.sinks import write_csv
+from censusflow.session import report_dir, staging_dir
+from censusflow.sinks import publish_csv, read_published_csv, write_csv
 from censusflow.sources.census_lines import census_observations
 from censusflow.sources.lake import read_observations
+from censusflow.sources.releases import Releases
 
 # Table names inside a lake folder.
 TOTALS_TABLE = "city_population"
 BY_SEX_TABLE = "city_population_sex"
 DELIVERIES_TABLE = "census_files"
+RELEASES_TABLE = "census_releases"
 REQUESTS_TABLE = "run_requests"
 FOOTNOTES_TABLE = "value_footnotes"
 
@@ -52,7 +54,7 @@ def by_sex_observations(spark: SparkSession, lake_dir: str) -> DataFrame:
 # --- the six reports -------------------------------------------------------
 
 def country_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Population per country (see ``reports.country_totals``)."""
+    """Inhabitants per country (see ``reports.country_totals``)."""
     return reports.country_totals(totals_observations(spark, lake_dir))
 
 
@@ -179,13 +181,51 @@ def requested_growth_reports(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def delivered_country_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Inhabitants per country, computed from the delivered both-sexes files and
-    saved as one sorted CSV file with a header, which is read back.
+    saved as one sorted CSV file with a header, which replaces the previous run's
+    and is read back.
 
     Every delivered line counts: a repeated line is added again."""
     report = reports.country_totals(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
-    path = staging_dir(spark, "delivered-country-totals")
-    write_csv(report, path, order_by=["country"], single_file=True, mode="overwrite")
-    return spark.read.schema("country string, inhabitants bigint").option("header", True).option("escape", '"').csv(path)
+    folder = report_dir(spark, "delivered-country-totals")
+    publish_csv(report, folder, order_by=["country"])
+    return read_published_csv(spark, folder, "country string, inhabitants bigint")
+
+
+def figures_as_of_request(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each valid request's country totals as published by the end of its period."""
+    obs = delivered_observations(spark, lake_dir, BOTH_SEXES_FILES)
+    return published_figures.figures_as_of_request(run_request_dispatch(spark, lake_dir), obs)
+
+
+def world_city_ranks(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every delivered city's rank in the world in each year it was counted."""
+    return published_figures.world_city_ranks(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
+def releases(spark: SparkSession, lake_dir: str) -> Releases:
+    """The published files' releases, parsed."""
+    return Releases(spark.read.parquet(table_path(lake_dir, RELEASES_TABLE)))
+
+
+def delivery_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What each release changed since the one before.
+
+    Releases passed over for a missing column are published as a report of their
+    own, ``passed-over-releases``."""
+    found = releases(spark, lake_dir)
+    passed_over = found.passed_over().withColumn("missing_columns", F.array_join("missing_columns", "; "))
+    publish_csv(passed_over, report_dir(spark, "passed-over-releases"), order_by=["file_name", "release_no"])
+    return release_reports.release_changes(found)
+
+
+def misspelled_cities(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """City names one typing slip away from another one, in the newest releases."""
+    return release_reports.misspelled_cities(releases(spark, lake_dir).newest())
+
+
+def growth_breaks(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """When cities began to grow at another pace, by the newest releases."""
+    return release_reports.growth_breaks(releases(spark, lake_dir).newest())
 
 
 def run_request_dispatch(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -205,13 +245,13 @@ def city_spellings(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def country_totals_merged_spellings(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Population per country with each city's spellings merged into one."""
+    """Inhabitants per country with each city's spellings merged into one."""
     obs = read_observations(spark, table_path(lake_dir, TOTALS_TABLE), merge_spellings=True)
     return reports.country_totals(obs)
 
 
 def country_totals_via_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Population per country written as a single sorted CSV file under the
+    """Inhabitants per country written as a single sorted CSV file under the
     checkpoint folder and read back with the report's types."""
     folder = staging_dir(spark, "csv-report")
     write_csv(reports.country_totals(totals_observations(spark, lake_dir)), folder, order_by=["country"],
@@ -221,5 +261,5 @@ def country_totals_via_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def flagship(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The headline report: population per country."""
+    """The headline report: inhabitants per country."""
     return country_totals(spark, lake_dir).select("country", F.col("inhabitants"))

@@ -50,7 +50,7 @@ def city_totals(totals_obs: DataFrame) -> DataFrame:
 
 
 def country_totals(totals_obs: DataFrame) -> DataFrame:
-    """Population per country, truncated; countries with no number dropped.
+    """Inhabitants per country, truncated; countries with no number dropped.
 
     Columns: country, inhabitants bigint; ordered by country.
     """

@@ -23,3 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def staging_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder (not created)."""
     return f"{checkpoint_dir(spark)}/censusflow-{name}-{uuid.uuid4().hex}"
+
+
+def report_dir(spark: SparkSession, name: str) -> str:
+    """The folder under the checkpoint folder where every run of a report publishes it."""
+    return f"{checkpoint_dir(spark)}/censusflow-reports/{name}"

@@ -7,7 +7,7 @@ import glob
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from censusflow.sinks import write_csv, write_mongodb
+from censusflow.sinks import publish_csv, read_published_csv, write_csv, write_mongodb
 
 RECORDED = []
 
@@ -60,15 +60,23 @@ def test_csv_second_write_replaces_first_when_asked(spark, scratch):
         write_csv(spark.createDataFrame([(3,)], "n int"), f"{scratch}/o")
 
 
+def test_a_published_report_keeps_spaces_and_is_replaced(spark, scratch):
+    rows = [("Alba", 1), ("Alba ", 2), (" Alba", 3), (None, 4), ('"A", b', 5)]
+    for report in ([("old", 9)], rows):
+        publish_csv(spark.createDataFrame(report, "country string, inhabitants bigint"), f"{scratch}/report", order_by=["country"])
+    found = read_published_csv(spark, f"{scratch}/report", "country string, inhabitants bigint")
+    assert {tuple(r) for r in found.collect()} == set(rows)
+
+
 def test_mongodb_sink_options_and_rows(spark, scratch):
     # No database or connector here: a recording source stands in for it.
     spark.dataSource.register(RecordingSource)
     record = f"{scratch}/record.txt"
     df = spark.createDataFrame([("Alba", 3810000)], "country string, inhabitants bigint").repartition(2)
-    write_mongodb(df, "mongodb://db.example/", "population", "population",
+    write_mongodb(df, "mongodb://db.example/", "census", "country_totals",
                   options={"record_to": record}, fmt="recording_mongodb")
     with open(record, encoding="utf-8") as fh:
         overwrite, options, rows = ast.literal_eval(fh.readline())
     assert overwrite is True
-    assert options["collection"] == "population" and options["database"] == "population"
+    assert options["collection"] == "country_totals" and options["database"] == "census"
     assert rows == [("Alba", 3810000)]
