@@ -28,8 +28,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 SPACE = "▁"
 _UNKNOWN = " ⁇ "
-_KEPT_PAIRS = 60_000
-_KEPT_BYTES = 24_000_000  # of encoded units
+_KEPT_PAIRS = 250_000
+_KEPT_BYTES = 30_000_000  # of encoded units, and as much of those before
 _LONGEST_KEPT = 48
 _ROWS_AT_ONCE = 200
 
@@ -67,6 +67,7 @@ class PieceCodec:
         self.shorter: dict[str, str | None] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.known_before: dict[str, tuple[int, ...]] = {}
         self.known_bytes = 0
 
     @cached_property
@@ -162,10 +163,11 @@ class PieceCodec:
         for unit in units:
             ids = known.get(unit)
             if ids is None:
-                ids = self._encode_unit(unit)
+                ids = self.known_before.get(unit) or self._encode_unit(unit)
                 if len(unit) <= _LONGEST_KEPT:
-                    if self.known_bytes >= _KEPT_BYTES:
-                        known.clear()
+                    if self.known_bytes >= _KEPT_BYTES:  # what is still used moves on to the new ones
+                        self.known_before = known
+                        known = self.known = {}
                         self.known_bytes = 0
                     known[unit] = ids
                     self.known_bytes += 200 + 2 * len(unit) + 8 * len(ids)
