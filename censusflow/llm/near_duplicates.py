@@ -39,6 +39,7 @@ from .words import shingle_numbers, split_words, word_numbers
 COORDINATES = 48
 BINS = 512  # bins of the second signature, one byte each
 _HUBS = 3  # documents that each is first compared with
+_BROADCAST_IDS = 2_000_000  # 16 MB
 _BLOCK = 1024  # documents of one posting list that a task compares with as many others
 
 
@@ -126,9 +127,13 @@ def _matches(left: str, right: str, coordinates: int):
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
+    pairs = written(pairs.select("a", "b"))
+    asked = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    if asked.count() <= _BROADCAST_IDS:  # only the texts asked for are shuffled, else all
+        documents = documents.join(F.broadcast(asked), "id", "left_semi")
     texts = documents.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     other = documents.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    return (pairs.select("a", "b").join(texts, "b").join(other, "a")
+    return (pairs.join(texts, "b").join(other, "a")
             .where(_similar(percent, shingle_words)("text_a", "text_b")).select("a", "b"))
 
 
