@@ -35,7 +35,6 @@ from .words import split_words
 BITS = 2
 CELL = 4096  # members of a cell at most
 _FANOUT = 16  # members of a node, and nodes of a larger one
-_ALL = 2**64 - 1
 _HOT = 10_000  # a fingerprint is hot if more than one in so many documents has it
 
 
@@ -210,7 +209,7 @@ def fingerprint_groups(documents: DataFrame, *, doc_id: str = "doc_id", text: st
 
     Ids are integers.  Null texts and texts without words have fingerprint 0 and
     are linked like others.  Repeated rows come back as often as they are given.
-    An id with several texts has a row for each.  Rows without an id are
+    An id with several texts has a row for each.  ``cell`` is 16 at least.  Rows without an id are
     left out, as no group can name them.  Other columns don't matter."""
     source = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     signed = written(source.mapInArrow(_fingerprints(shingle_words), "id long, fingerprint long"))
