@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow import operators as ops
-from censusflow.plans import city_figures, footnotes, published_figures, release_reports, reports
+from censusflow.plans import city_figures, footnotes, live_reports, published_figures, release_reports, reports
 from censusflow.plans.dispatch import resolve_requests
 from censusflow.plans.ingest import ingest_lines, read_ingested
 from censusflow.plans.requested_growth import requested_growth
@@ -22,6 +22,7 @@ from censusflow.sinks import publish_csv, read_published_csv, write_csv
 from censusflow.sources.census_lines import census_observations
 from censusflow.sources.lake import read_observations
 from censusflow.sources.releases import Releases
+from censusflow.streaming.kept_results import follow_lines
 
 # Table names inside a lake folder.
 TOTALS_TABLE = "city_population"
@@ -228,6 +229,25 @@ def growth_breaks(spark: SparkSession, lake_dir: str) -> DataFrame:
     return release_reports.growth_breaks(releases(spark, lake_dir).newest())
 
 
+def live_country_totals(spark: SparkSession, lake_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Inhabitants per country by each file's newest release, from a stream of the releases' lines.
+
+    Give a ``state_dir`` of your own to go on from the previous call: only rows
+    that have arrived since are then read."""
+    kept = live_reports.kept_release_totals(state_dir or staging_dir(spark, "live-totals"))
+    follow_lines(spark, table_path(lake_dir, RELEASES_TABLE), live_reports.RELEASED_LINES, kept).awaitTermination()
+    return live_reports.live_country_totals(spark, kept)
+
+
+def city_size_quantiles(spark: SparkSession, lake_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Quantiles of delivered city sizes per year, from a stream of the deliveries' lines.
+
+    ``state_dir`` is as for ``live_country_totals``."""
+    kept = live_reports.kept_city_sizes(state_dir or staging_dir(spark, "city-sizes"), BOTH_SEXES_FILES)
+    follow_lines(spark, table_path(lake_dir, DELIVERIES_TABLE), live_reports.DELIVERED_LINES, kept).awaitTermination()
+    return live_reports.city_size_quantiles(spark, kept)
+
+
 def run_request_dispatch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Resolved report runs for every run request."""
     return resolve_requests(spark.read.parquet(table_path(lake_dir, REQUESTS_TABLE)))
