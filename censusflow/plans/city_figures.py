@@ -45,24 +45,30 @@ def latest_published(only: Column | None = None) -> Column:
     return F.max(record if only is None else F.when(only, record))["value"]
 
 
-def country_yearly_totals(totals_obs: DataFrame) -> DataFrame:
-    """Inhabitants per country, city type, area and year over all cities that have
-    a figure then: their own, or one on the straight line between the figures
-    before and after.
+def yearly_figures(totals_obs: DataFrame) -> DataFrame:
+    """A figure for every year from a series' first to its last one: the published
+    one, or one on the straight line between those before and after.
 
-    Columns: country, city_type, area, year, inhabitants double, cities_read and
-    cities_filled (how many figures are published and how many filled in).
+    Columns: the series, year, figure double, is_read (published, not filled in).
     """
     readings = named_figures(totals_obs).groupBy(*AREA_SERIES, "year").agg(latest_published().cast("double").alias("value"))
     series = Window.partitionBy(*AREA_SERIES).orderBy("year")  # one row a year
     spans = readings.withColumns({"next_year": F.lead("year").over(series), "next_value": F.lead("value").over(series)})
     figures = spans.withColumn("at", F.explode(F.sequence("year", F.coalesce(F.col("next_year") - 1, "year"))))
     grown = (F.col("next_value") - F.col("value")) * (F.col("at") - F.col("year")) / (F.col("next_year") - F.col("year"))
-    return figures.groupBy("country", "city_type", "area", F.col("at").alias("year")).agg(
-        F.sum(F.col("value") + F.coalesce(grown, F.lit(0.0))).alias("inhabitants"),
-        F.count_if(F.col("at") == F.col("year")).alias("cities_read"),
-        F.count_if(F.col("at") > F.col("year")).alias("cities_filled"),
-    )
+    return figures.select(*AREA_SERIES, F.col("at").alias("year"), (F.col("value") + F.coalesce(grown, F.lit(0.0))).alias("figure"),
+                          (F.col("at") == F.col("year")).alias("is_read"))
+
+
+def country_yearly_totals(totals_obs: DataFrame) -> DataFrame:
+    """Inhabitants per country, city type, area and year over all cities that have
+    a figure then, published or filled in.
+
+    Columns: country, city_type, area, year, inhabitants double, cities_read and
+    cities_filled (how many figures are published and how many filled in).
+    """
+    return yearly_figures(totals_obs).groupBy("country", "city_type", "area", "year").agg(
+        F.sum("figure").alias("inhabitants"), F.count_if("is_read").alias("cities_read"), F.count_if(~F.col("is_read")).alias("cities_filled"))
 
 
 def sex_sum_reconciliation(obs: DataFrame, is_total: Column, is_by_sex: Column) -> DataFrame:

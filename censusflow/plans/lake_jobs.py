@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow import operators as ops
-from censusflow.plans import city_figures, footnotes, live_reports, published_figures, release_reports, reports
+from censusflow.plans import city_comparisons, city_figures, footnotes, live_reports, published_figures, release_reports, reports
 from censusflow.plans.dispatch import resolve_requests
 from censusflow.plans.ingest import ingest_lines, read_ingested
 from censusflow.plans.requested_growth import requested_growth
@@ -155,6 +155,21 @@ def country_yearly_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     return city_figures.country_yearly_totals(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
 
 
+def urban_concentration(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How far each country's delivered city dwellers live in its largest city, by year."""
+    return city_comparisons.urban_concentration(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
+def size_class_moves(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How many delivered cities moved between size classes in each decade."""
+    return city_comparisons.size_class_moves(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
+def estimate_accuracy(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How far each country's delivered estimates are from the census of the same year."""
+    return city_comparisons.estimate_accuracy(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
 def unit_slip_check(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Delivered head counts that are likely in the wrong unit."""
     return city_figures.unit_slips(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))

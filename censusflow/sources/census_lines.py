@@ -9,9 +9,9 @@ starts the footnote trailer; it and every later line are not data.
 Plan shape, chosen so no line is ever shuffled:
 
 1. A *layout* row per file (header, trailer start, column positions) is
-   built from three small inputs: the file keys (a map-side combined
-   aggregate, one row per file per task however large a file is), the
-   header lines and the trailer marker lines.
+   built from two small inputs: the file keys with their first trailer marker
+   (a map-side combined aggregate, one row per file per task however large a
+   file is) and the header lines.
 2. The layout table (one row per file) is joined back to the lines.  It is
    broadcast after a count proves it small; otherwise a shuffle join is used
    and adaptive execution splits a hot file's partitions.
@@ -43,15 +43,13 @@ def file_layouts(lines: DataFrame, key: str = "file_name") -> DataFrame:
     file has no trailer), missing_columns, extra_columns, pos_<column> ints,
     complete boolean.
     """
-    # Three small inputs, each hash-aggregated map-side: the file keys, the
-    # header lines (line_no = 1 reaches the Parquet scan) and the trailer
-    # markers (a cheap substring test first, so only candidates are split).
-    files = lines.select(key).distinct()
-    headers = lines.where(F.col("line_no") == 1).select(key, F.col("line").alias("_header_line"))
-    headers = headers.dropDuplicates([key])
+    # Two small inputs: each file's trailer, as the least number of a marker line,
+    # which is hash-aggregated map-side (a cheap substring test comes first, so only
+    # candidates are split), and the header lines (line_no = 1 reaches the Parquet scan).
     marker = (F.instr(F.col("line"), FOOTNOTE_MARKER) > 0) & (first_csv_field("line") == F.lit(FOOTNOTE_MARKER))
-    trailers = lines.where(marker).groupBy(key).agg(F.min("line_no").alias("trailer_start"))
-    per_file = files.join(headers, on=key, how="left").join(trailers, on=key, how="left")
+    files = lines.groupBy(key).agg(F.min(F.when(marker, F.col("line_no"))).alias("trailer_start"))
+    headers = lines.where(F.col("line_no") == 1).select(key, F.col("line").alias("_header_line")).dropDuplicates([key])
+    per_file = files.join(headers, on=key, how="left")
     header = F.coalesce(csv_fields("_header_line"), F.array().cast("array<string>"))
     laid = per_file.select(
         key,
