@@ -45,13 +45,33 @@ def latest_published(only: Column | None = None) -> Column:
     return F.max(record if only is None else F.when(only, record))["value"]
 
 
+def yearly_readings(obs: DataFrame) -> DataFrame:
+    """``(series, year, value)``: what is now published for each series and year."""
+    return named_figures(obs).groupBy(*AREA_SERIES, "year").agg(latest_published().alias("value"))
+
+
+def usual_readings(readings: DataFrame) -> DataFrame:
+    """One row for each series with its ``readings``, an array of (year, value double)
+    in order of years, without those far from the series' median: they are likely
+    in another unit."""
+    value = F.col("value").cast("double")
+    series = readings.groupBy(*AREA_SERIES).agg(  # one reading a year, so a series is small
+        F.median(value).alias("median"), F.sort_array(F.collect_list(F.struct("year", value.alias("value")))).alias("readings"))
+    usual = F.filter("readings", lambda r: (r["value"] < SLIP_FACTOR * F.col("median")) & (SLIP_FACTOR * r["value"] > F.col("median")))
+    return series.select(*AREA_SERIES, usual.alias("readings"))
+
+
 def yearly_figures(totals_obs: DataFrame) -> DataFrame:
-    """A figure for every year from a series' first to its last one: the published
+    """A figure for every year of each series (see ``filled_in``)."""
+    return filled_in(yearly_readings(totals_obs).withColumn("value", F.col("value").cast("double")))
+
+
+def filled_in(readings: DataFrame) -> DataFrame:
+    """A figure for every year from a series' first to its last reading: the published
     one, or one on the straight line between those before and after.
 
     Columns: the series, year, figure double, is_read (published, not filled in).
     """
-    readings = named_figures(totals_obs).groupBy(*AREA_SERIES, "year").agg(latest_published().cast("double").alias("value"))
     series = Window.partitionBy(*AREA_SERIES).orderBy("year")  # one row a year
     spans = readings.withColumns({"next_year": F.lead("year").over(series), "next_value": F.lead("value").over(series)})
     figures = spans.withColumn("at", F.explode(F.sequence("year", F.coalesce(F.col("next_year") - 1, "year"))))

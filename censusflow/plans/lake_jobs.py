@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censusflow import operators as ops
-from censusflow.plans import city_comparisons, city_figures, footnotes, live_reports, published_figures, release_reports, reports
+from censusflow.plans import city_comparisons, city_figures, city_growth, delivery_checks, footnotes, live_reports, published_figures, release_reports, reports
 from censusflow.plans.dispatch import resolve_requests
 from censusflow.plans.ingest import ingest_lines, read_ingested
 from censusflow.plans.requested_growth import requested_growth
@@ -170,6 +170,37 @@ def estimate_accuracy(spark: SparkSession, lake_dir: str) -> DataFrame:
     return city_comparisons.estimate_accuracy(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
 
 
+def reporting_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The years that delivered cities left out."""
+    return city_growth.reporting_gaps(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
+def next_million_cities(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Delivered cities that will reach a million inhabitants, and when."""
+    return city_growth.next_million_cities(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
+def city_forecasts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Delivered cities' head counts for the five years to come, with a test of the forecasts."""
+    return city_growth.city_forecasts(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
+
+
+def last_digit_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How evenly the last digits of each country's delivered figures are spread."""
+    return delivery_checks.last_digits(delivered_observations(spark, lake_dir))
+
+
+def footnote_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Whether the footnotes that delivered figures cite are explained, by the files and by the register."""
+    lines = spark.read.parquet(table_path(lake_dir, DELIVERIES_TABLE)).select("file_name", "line_no", "line")
+    return delivery_checks.footnote_check(lines, spark.read.parquet(table_path(lake_dir, FOOTNOTES_TABLE)))
+
+
+def unreadable_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Delivered years and head counts that can't be read as numbers."""
+    return delivery_checks.unreadable_fields(spark.read.parquet(table_path(lake_dir, DELIVERIES_TABLE)).select("file_name", "line_no", "line"))
+
+
 def unit_slip_check(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Delivered head counts that are likely in the wrong unit."""
     return city_figures.unit_slips(delivered_observations(spark, lake_dir, BOTH_SEXES_FILES))
@@ -244,6 +275,21 @@ def growth_breaks(spark: SparkSession, lake_dir: str) -> DataFrame:
     return release_reports.growth_breaks(releases(spark, lake_dir).newest())
 
 
+def growth_contributions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each city's part in its country's urban growth, by the newest releases."""
+    return city_growth.growth_contributions(releases(spark, lake_dir).newest())
+
+
+def suburban_growth(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How many people live in each city's suburbs, by the newest releases."""
+    return city_growth.suburban_growth(releases(spark, lake_dir).newest())
+
+
+def provisional_accuracy(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How far provisional figures were off the final ones that later releases gave."""
+    return release_reports.provisional_accuracy(releases(spark, lake_dir))
+
+
 def live_country_totals(spark: SparkSession, lake_dir: str, state_dir: str | None = None) -> DataFrame:
     """Inhabitants per country by each file's newest release, from a stream of the releases' lines.
 

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from censusflow.operators.snapshot import join_back
-from censusflow.plans.city_figures import AREA_SERIES, RECORD, SLIP_FACTOR, latest_published, merged_name, named_figures
+from censusflow.plans.city_figures import AREA_SERIES, RECORD, merged_name, usual_readings, yearly_readings
 from censusflow.sources.releases import RELEASE, Releases
 
 RELEASED_RECORD = (*RECORD, "source_year")
 STRETCH = 3  # readings of a stretch at least
 STRETCH_COST = 0.01
+PROVISIONAL = "Provisional figure"  # reliability, exactly
+FINAL = "Final figure"  # how the reliability of final figures begins
 
 
 def release_changes(releases: Releases) -> DataFrame:
@@ -109,7 +111,7 @@ def stretches(years: np.ndarray, values: np.ndarray) -> list[tuple[int, float]]:
 def growth_breaks(obs: DataFrame) -> DataFrame:
     """The years from which a city grew at another pace, with the yearly growth before and after in percent.
 
-    Readings far from the series' median are left out, as they are likely in another unit.
+    Readings far from the series' median are left out.
 
     Columns: country, city, city_type, area, from_year, growth_before, growth_after.
     """
@@ -124,8 +126,30 @@ def growth_breaks(obs: DataFrame) -> DataFrame:
                 out.append([{"from_year": int(years[at]), "growth_before": growth[k], "growth_after": growth[k + 1]} for k, (at, _) in enumerate(cut[1:])])
             yield pd.Series(out)
 
-    readings = named_figures(obs.where("value > 0")).groupBy(*AREA_SERIES, "year").agg(latest_published().cast("double").alias("value"))
-    # A series has one reading a year, so it is small.
-    series = readings.groupBy(*AREA_SERIES).agg(F.median("value").alias("median"), F.sort_array(F.collect_list(F.struct("year", "value"))).alias("readings"))
-    usual = F.filter("readings", lambda r: (r["value"] < SLIP_FACTOR * F.col("median")) & (SLIP_FACTOR * r["value"] > F.col("median")))
-    return series.select(*AREA_SERIES, F.explode(breaks(usual)).alias("found")).select(*AREA_SERIES, "found.*")
+    series = usual_readings(yearly_readings(obs.where("value > 0")))
+    return series.select(*AREA_SERIES, F.explode(breaks("readings")).alias("found")).select(*AREA_SERIES, "found.*")
+
+
+def provisional_accuracy(releases: Releases) -> DataFrame:
+    """How far each country's provisional figures were off the final ones that replaced them, in percent.
+
+    A record's provisional value is the first one that a file gives it as such; its
+    final value is the first final one in a later release.  Records without both,
+    or with one that isn't above 0, don't count.
+
+    Columns: country, figures, revised (how many changed), mean_error, mean_abs_error.
+    """
+    key = ("file_name", *RELEASED_RECORD)
+    # A record that a release gives several times counts with its greatest content.
+    given = releases.observations.join(releases.complete(), RELEASE).groupBy(f"{RELEASE}.file_name", f"{RELEASE}.release_no", *RELEASED_RECORD).agg(
+        F.max(F.struct("value", "reliability")).alias("content"))
+    at, reliability = F.col("release_no"), F.col("content.reliability")
+    begun = F.min(F.when(reliability == PROVISIONAL, at)).over(Window.partitionBy(*key))  # one row a release
+    is_final = (at > F.col("begun")) & reliability.startswith(FINAL)
+    records = given.withColumn("begun", begun).where("begun is not null").groupBy(*key).agg(
+        F.max(F.when(at == F.col("begun"), F.col("content.value"))).alias("provisional"),
+        F.min(F.when(is_final, F.struct("release_no", "content.value")))["value"].alias("final")).where("provisional > 0 and final > 0")
+    error = 100 * (F.col("final") - F.col("provisional")).cast("double") / F.col("provisional").cast("double")
+    return records.groupBy("country").agg(
+        F.count("*").alias("figures"), F.count_if(F.col("final") != F.col("provisional")).alias("revised"),
+        F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"))

@@ -82,7 +82,8 @@ def data_lines(lines: DataFrame, layouts: DataFrame, key: str = "file_name",
     return joined.withColumn("fields", csv_fields("line"))
 
 
-def _field(column: str) -> Column:
+def field_text(column: str) -> Column:
+    """A column's text in rows of ``data_lines``, as delivered."""
     # get() is 0-based and NULL out of range: absent columns and short lines.
     return F.get(F.col("fields"), F.col(_POS + column) - 1)
 
@@ -94,10 +95,10 @@ def bind_observations(data: DataFrame, key: str = "file_name") -> DataFrame:
     ``source_year`` are read as int, ``value`` as decimal(20,4) (unreadable
     text is NULL); other fields are kept verbatim, empty ones as NULL.
     """
-    kept = data.where(F.col("complete") & (_field("value") != ""))
+    kept = data.where(F.col("complete") & (field_text("value") != ""))
     cols = []
     for column, dtype in OBSERVATION_TYPES.items():
-        raw = blank_to_null(_field(column))
+        raw = blank_to_null(field_text(column))
         if dtype == "int":
             typed = read_int(raw)
         elif dtype.startswith("decimal"):
