@@ -139,10 +139,9 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, shingle_wor
 
 def _collisions(percent: int):
     """Pairs of one cell's documents that are in different groups and may be similar."""
-    def collide(cell: pd.DataFrame) -> pd.DataFrame:
-        ids, groups = cell["id"].to_numpy(), cell["component"].to_numpy()
-        bins, sizes = np.frombuffer(b"".join(cell["bins"]), np.uint8).reshape(len(cell), BINS), cell["n_shingles"].to_numpy()
-        side = cell["side"].to_numpy()
+    def collide(cell: pa.Table) -> pa.Table:  # most cells are small, which makes pandas slow
+        ids, groups, sizes, side = (cell[c].to_numpy() for c in ("id", "component", "n_shingles", "side"))
+        bins = np.frombuffer(b"".join(cell["bins"].to_pylist()), np.uint8).reshape(len(ids), BINS)
         # A cell on the diagonal holds one block, others hold two.
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side != -1)
         out = []
@@ -153,7 +152,7 @@ def _collisions(percent: int):
             others = others[(ids[others] > ids[i])] if side[i] == 0 else others
             hits = others[_may_be_similar(bins[i], sizes[i], bins[others], sizes[others], percent)]
             out += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in hits]
-        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+        return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
     return collide
 
@@ -201,7 +200,7 @@ def near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
              .select("token", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "component",
                      F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
              .join(stands.select("id", "n_shingles", "bins"), "id"))
-    rest = cells.groupBy("token", "i", "j").applyInPandas(_collisions(percent), "a long, b long").distinct()
+    rest = cells.groupBy("token", "i", "j").applyInArrow(_collisions(percent), "a long, b long").distinct()
     more = _confirmed(rest, source, percent, shingle_words)
 
     classes = filled.select("id", "set").join(stands.select("set", F.col("id").alias("first")), "set").select("id", "first")
